@@ -21,6 +21,16 @@ def distinct_arrivals(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
+def _once_per_seq(parsed: DataFrame) -> DataFrame:
+    """Drop repeated deliveries after parsing.
+
+    Parsing first keeps the shuffle small (typed columns instead of raw
+    bodies) and keeps later filters on the reason above the de-duplication,
+    so the optimizer does not inline the parse rules into them.
+    """
+    return parsed.dropDuplicates(["seq"])
+
+
 def _first_reason(checks: list[tuple[Column, Column | str]]) -> Column:
     """The reason of the first check that fails; checks are (failed, reason)."""
     out = None
@@ -59,15 +69,15 @@ def _assemble(df: DataFrame, method: Column, branches: dict[str, list], parsed:
         reason = F.when(method == m, r) if reason is None else reason.when(method == m, r)
     reason = reason.otherwise(F.lit("method_not_allowed"))
     staged = df.select(*keep, *[c.alias(n) for n, c in parsed.items()], reason.alias("reason"))
-    return staged.select(*keep, *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in parsed],
-                         "reason")
+    return _once_per_seq(staged.select(
+        *keep, *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in parsed], "reason"))
 
 
 def ingest_booking_requests(log: DataFrame) -> DataFrame:
     """Typed booking creates (PUT) and deletes (DELETE); POST is not allowed."""
     names = ["bookingId", "visitorId", "hotelId", "adults", "checkin", "checkout", "kids",
              "babies", "rooms", "price"]
-    df = stage_fields(distinct_arrivals(log), "body", names)
+    df = stage_fields(log, "body", names)
     method, is_obj = F.col("method"), F.col("_is_object")
     fields = {n: Field(n) for n in names}
     vals = {
@@ -109,7 +119,7 @@ def _text_field(f: Field) -> Column:
 def ingest_hotel_requests(log: DataFrame) -> DataFrame:
     """Typed hotel creates (PUT), updates (POST) and deletes (DELETE)."""
     names = ["hotelId", "pricePerNight", "totalRooms", "hotelname", "country"] + AMENITY_FLAGS
-    df = stage_fields(distinct_arrivals(log), "body", names)
+    df = stage_fields(log, "body", names)
     method, is_obj = F.col("method"), F.col("_is_object")
     f = {n: Field(n) for n in names}
     df, p = _materialize(df, {"hotelId": f["hotelId"].as_long(),
@@ -146,7 +156,7 @@ def ingest_hotel_requests(log: DataFrame) -> DataFrame:
 def ingest_visitor_requests(log: DataFrame) -> DataFrame:
     """Typed visitor creates (PUT), renames (POST) and deletes (DELETE)."""
     names = ["visitorId", "firstname", "lastname"]
-    df = stage_fields(distinct_arrivals(log), "body", names)
+    df = stage_fields(log, "body", names)
     method, is_obj = F.col("method"), F.col("_is_object")
     f = {n: Field(n) for n in names}
     df, p = _materialize(df, {"visitorId": f["visitorId"].as_long(),

@@ -9,8 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomledger.operators import audit, listing, lookup, occupancy, suggest, summary
+from roomledger.operators import (audit, ingest, listing, lookup, occupancy, replay, requests,
+                                  suggest, summary)
+from roomledger.session import scratch_folder
 from roomledger.sources.tables import Tables
 
 USAGE_START, USAGE_END = dt.date(2030, 1, 1), dt.date(2030, 3, 31)
@@ -220,3 +223,152 @@ def approx_distinct_visitors_per_hotel(spark, tables_dir):
 def stay_length_quantiles(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return summary.stay_length_quantiles(t.bookings, t.hotels)
+
+
+# --------------------------------------------------------------------------- requests
+
+def ingest_booking_requests(spark, tables_dir):
+    return ingest.ingest_booking_requests(Tables(spark, tables_dir).booking_requests)
+
+
+def ingest_hotel_requests(spark, tables_dir):
+    return ingest.ingest_hotel_requests(Tables(spark, tables_dir).hotel_requests)
+
+
+def ingest_visitor_requests(spark, tables_dir):
+    return ingest.ingest_visitor_requests(Tables(spark, tables_dir).visitor_requests)
+
+
+def draft_booking_defaults(spark, tables_dir):
+    return ingest.draft_booking_defaults(Tables(spark, tables_dir).booking_requests)
+
+
+def _booking_creates(t: Tables) -> DataFrame:
+    return requests.valid_creates(ingest.ingest_booking_requests(t.booking_requests))
+
+
+def quote_bookings(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return requests.quote_bookings(_booking_creates(t), t.hotels)
+
+
+def missing_references(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return requests.missing_references(_booking_creates(t), t.hotels, t.visitors)
+
+
+def duplicate_requests(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return requests.duplicate_requests(_booking_creates(t), t.bookings)
+
+
+def assign_ids(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return requests.assign_ids(_booking_creates(t), t.bookings)
+
+
+def _deletes(t: Tables) -> dict[str, DataFrame]:
+    return {
+        "booking": requests.valid_deletes(ingest.ingest_booking_requests(t.booking_requests))
+        .select("seq", F.lit("booking").alias("entity"), F.col("bookingId").alias("id")),
+        "hotel": requests.valid_deletes(ingest.ingest_hotel_requests(t.hotel_requests))
+        .select("seq", F.lit("hotel").alias("entity"), F.col("hotelId").alias("id")),
+        "visitor": requests.valid_deletes(ingest.ingest_visitor_requests(t.visitor_requests))
+        .select("seq", F.lit("visitor").alias("entity"), F.col("visitorId").alias("id")),
+    }
+
+
+def keys_exist(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    d = _deletes(t)
+    all_deletes = d["booking"].unionByName(d["hotel"]).unionByName(d["visitor"])
+    return requests.keys_exist(all_deletes, {"booking": (t.bookings, "bookingId"),
+                                             "hotel": (t.hotels, "hotelId"),
+                                             "visitor": (t.visitors, "visitorId")})
+
+
+def delete_cascade_preview(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    d = _deletes(t)
+    return requests.delete_cascade_preview(d["hotel"].withColumnRenamed("id", "hotelId"),
+                                           d["visitor"].withColumnRenamed("id", "visitorId"),
+                                           t.bookings)
+
+
+# --------------------------------------------------------------------------- replays
+
+def _write(df: DataFrame, folder: str, name: str) -> str:
+    path = f"{folder}/{name}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def apply_booking_requests(spark, tables_dir, output_dir: str | None = None):
+    """Replay the booking log; writes the new bookings table and returns the outcomes."""
+    t = Tables(spark, tables_dir)
+    r = replay.replay_bookings(ingest.ingest_booking_requests(t.booking_requests),
+                               t.hotels, t.visitors, t.bookings)
+    folder = output_dir or scratch_folder(spark, "apply_booking_requests")
+    _write(r.bookings, folder, "bookings")
+    return r.outcomes
+
+
+def apply_hotel_requests(spark, tables_dir, output_dir: str | None = None):
+    """Replay the hotel log; writes new hotels and bookings tables, returns the outcomes."""
+    t = Tables(spark, tables_dir)
+    r = replay.replay_entities(replay.HOTEL_SPEC, ingest.ingest_hotel_requests(t.hotel_requests),
+                               t.hotels)
+    folder = output_dir or scratch_folder(spark, "apply_hotel_requests")
+    _write(r.table, folder, "hotels")
+    _write(replay.cascade(t.bookings, r.deaths, "hotelId"), folder, "bookings")
+    return r.outcomes
+
+
+def apply_visitor_requests(spark, tables_dir, output_dir: str | None = None):
+    """Replay the visitor log; writes new visitors and bookings tables, returns the outcomes."""
+    t = Tables(spark, tables_dir)
+    r = replay.replay_entities(replay.VISITOR_SPEC,
+                               ingest.ingest_visitor_requests(t.visitor_requests), t.visitors)
+    folder = output_dir or scratch_folder(spark, "apply_visitor_requests")
+    _write(r.table, folder, "visitors")
+    _write(replay.cascade(t.bookings, r.deaths, "visitorId"), folder, "bookings")
+    return r.outcomes
+
+
+def request_outcome_summary(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    reqs = ingest.ingest_booking_requests(t.booking_requests)
+    r = replay.replay_bookings(reqs, t.hotels, t.visitors, t.bookings)
+    return replay.outcome_summary(reqs, r.outcomes)
+
+
+def replay_request_log(spark, tables_dir, output_dir: str | None = None):
+    """Replay all four logs in one seq order; writes the three final tables.
+
+    Hotel and visitor changes take effect for later booking requests: a
+    booking needs its hotel and visitor to exist at that moment, is priced at
+    the hotel's nightly rate of that moment, and is removed when its hotel or
+    visitor is deleted later.  Returns one outcome per request of any log.
+    """
+    t = Tables(spark, tables_dir)
+    hr = replay.replay_entities(replay.HOTEL_SPEC, ingest.ingest_hotel_requests(t.hotel_requests),
+                                t.hotels)
+    vr = replay.replay_entities(replay.VISITOR_SPEC,
+                                ingest.ingest_visitor_requests(t.visitor_requests), t.visitors)
+    br = replay.replay_bookings(ingest.ingest_booking_requests(t.booking_requests),
+                                t.hotels, t.visitors, t.bookings,
+                                hotel_lives=hr.lives, hotel_rates=replay.hotel_rate_intervals(t.hotels, hr),
+                                visitor_lives=vr.lives, hotel_deaths=hr.deaths,
+                                visitor_deaths=vr.deaths)
+    folder = output_dir or scratch_folder(spark, "replay_request_log")
+    _write(hr.table, folder, "hotels")
+    _write(vr.table, folder, "visitors")
+    _write(br.bookings, folder, "bookings")
+    cols = ["seq", "log", "method", "id", "reason", "deleted"]
+    return (br.outcomes.select("seq", F.lit("booking").alias("log"), "method",
+                               F.col("bookingId").alias("id"), "reason", "deleted")
+            .unionByName(hr.outcomes.select("seq", F.lit("hotel").alias("log"), "method",
+                                            F.col("hotelId").alias("id"), "reason", "deleted"))
+            .unionByName(vr.outcomes.select("seq", F.lit("visitor").alias("log"), "method",
+                                            F.col("visitorId").alias("id"), "reason", "deleted"))
+            .select(cols))

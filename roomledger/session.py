@@ -34,18 +34,26 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session and makes it the
     SparkContext checkpoint folder.  Jobs that cut lineage or write
     intermediate tables use it; it must be a path every executor can reach.
+    When the session names none, a folder inside the SQL warehouse (the
+    shared location tables are written to) is used instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = warehouse.rstrip("/") + "/_roomledger_checkpoints"
     if not current:
         sc.setCheckpointDir(folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the checkpoint folder for a job's outputs."""
+    import uuid
+    return f"{checkpoint_folder(spark).rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and return the reloaded copy."""
     checkpoint_folder(df.sparkSession)

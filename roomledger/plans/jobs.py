@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators import (audit, ingest, listing, lookup, occupancy, replay, requests,
-                                  suggest, summary)
+from roomledger.operators import (audit, generate, ingest, listing, lookup, occupancy, replay,
+                                  requests, status, suggest, summary)
+from roomledger.plans import setup, sql_functions
 from roomledger.session import scratch_folder
-from roomledger.sources.tables import Tables
+from roomledger.sources import export
+from roomledger.sources.tables import Tables, read_table
 
 USAGE_START, USAGE_END = dt.date(2030, 1, 1), dt.date(2030, 3, 31)
 YEAR_START, YEAR_END = dt.date(2030, 1, 1), dt.date(2030, 12, 31)
@@ -372,3 +374,48 @@ def replay_request_log(spark, tables_dir, output_dir: str | None = None):
             .unionByName(vr.outcomes.select("seq", F.lit("visitor").alias("log"), "method",
                                             F.col("visitorId").alias("id"), "reason", "deleted"))
             .select(cols))
+
+
+# --------------------------------------------------------------------------- tables, setup, export
+
+def table_status(spark, tables_dir):
+    return status.table_status(spark, lambda name: read_table(spark, tables_dir, name))
+
+
+def room_usage_sql(spark, tables_dir):
+    """Room usage through the SQL table function over the folder's tables."""
+    t = Tables(spark, tables_dir)
+    return sql_functions.room_usage_sql(spark, t.hotels, t.bookings, USAGE_START, USAGE_END)
+
+
+def export_json(spark, tables_dir, output_dir: str | None = None):
+    t = Tables(spark, tables_dir)
+    rows = listing.booking_listing(t.bookings, t.hotels, t.visitors)
+    folder = output_dir or scratch_folder(spark, "export_json")
+    return export.export_json(rows, folder)
+
+
+def generate_hotels(spark, tables_dir):
+    return generate.generate_hotels(spark, Tables(spark, tables_dir).hotels, n=1000, seed=7)
+
+
+def generate_visitors(spark, tables_dir):
+    return generate.generate_visitors(spark, Tables(spark, tables_dir).visitors, n=10000, seed=7)
+
+
+def generate_bookings(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return generate.generate_bookings(t.visitors, t.hotels, 1, 5, YEAR_START, seed=7)
+
+
+def setup_tables(spark, tables_dir, database: str | None = None):
+    """Setup over the folder's tables attached to a catalog database.
+
+    The attached tables already exist and hold rows, so setup creates and
+    fills nothing and reports their row counts; run against an empty
+    database it creates and fills all three.
+    """
+    import uuid
+    database = database or f"roomledger_{uuid.uuid4().hex[:12]}"
+    setup.attach_tables(spark, database, tables_dir)
+    return setup.setup_tables(spark, database)

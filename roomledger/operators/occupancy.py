@@ -60,13 +60,9 @@ def _grid(hotels: DataFrame, start, end) -> DataFrame:
     return hotels.select("hotelId", "hotelname", "country", "totalRooms").crossJoin(days)
 
 
-def room_usage(hotels: DataFrame, bookings: DataFrame, start, end) -> DataFrame:
-    """Rooms used and free for every hotel and day from ``start`` to ``end``.
-
-    Columns: hotelId, hotelname, country, date, usedRooms, freeRooms.  Idle
-    days count 0; freeRooms is negative when a hotel is overbooked; bookings
-    of hotels missing from ``hotels`` are ignored; no rows for a reversed range.
-    """
+def usage_deltas(bookings: DataFrame, start, end) -> DataFrame:
+    """(hotelId, date, delta): +rooms on each clipped stay's first day, -rooms the
+    day after its last, summed per hotel and day (partial aggregation first)."""
     start, end = as_date(start), as_date(end)
     lo, hi = F.lit(start), F.lit(end)
     stays = (bookings
@@ -75,22 +71,27 @@ def room_usage(hotels: DataFrame, bookings: DataFrame, start, end) -> DataFrame:
                      F.greatest("checkin", lo).alias("first"),
                      F.date_add(F.least("checkout", hi), 1).alias("after"),
                      "rooms"))
-    deltas = (stays
-              .select("hotelId", F.explode(F.array(
-                  F.struct(F.col("first").alias("date"), F.col("rooms").cast("long").alias("delta")),
-                  F.struct(F.col("after").alias("date"), (-F.col("rooms")).cast("long").alias("delta"))
-              )).alias("e"))
-              .select("hotelId", "e.date", "e.delta")
-              .where(F.col("date") <= hi)
-              .groupBy("hotelId", "date").agg(F.sum("delta").alias("delta")))
-    grid = _grid(hotels, start, end)
+    return (stays
+            .select("hotelId", F.explode(F.array(
+                F.struct(F.col("first").alias("date"), F.col("rooms").cast("long").alias("delta")),
+                F.struct(F.col("after").alias("date"), (-F.col("rooms")).cast("long").alias("delta"))
+            )).alias("e"))
+            .select("hotelId", "e.date", "e.delta")
+            .where(F.col("date") <= hi)
+            .groupBy("hotelId", "date").agg(F.sum("delta").alias("delta")))
+
+
+def usage_from_deltas(hotels: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
+    """Room usage for every hotel and day from pre-aggregated deltas."""
+    grid = _grid(hotels, as_date(start), as_date(end))
     rows = (grid.select("hotelId", "date", "hotelname", "country", "totalRooms",
                         F.lit(0).cast("long").alias("delta"), F.lit(True).alias("isDay"))
             .unionByName(deltas.select("hotelId", "date",
                                        F.lit(None).cast("string").alias("hotelname"),
                                        F.lit(None).cast("string").alias("country"),
                                        F.lit(None).cast("int").alias("totalRooms"),
-                                       "delta", F.lit(False).alias("isDay"))))
+                                       F.col("delta").cast("long").alias("delta"),
+                                       F.lit(False).alias("isDay"))))
     upto = (Window.partitionBy("hotelId").orderBy("date")
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     used = F.sum("delta").over(upto).cast("int")
@@ -100,6 +101,16 @@ def room_usage(hotels: DataFrame, bookings: DataFrame, start, end) -> DataFrame:
                     (F.col("totalRooms") - F.col("usedRooms")).cast("int").alias("freeRooms")))
 
 
+def room_usage(hotels: DataFrame, bookings: DataFrame, start, end) -> DataFrame:
+    """Rooms used and free for every hotel and day from ``start`` to ``end``.
+
+    Columns: hotelId, hotelname, country, date, usedRooms, freeRooms.  Idle
+    days count 0; freeRooms is negative when a hotel is overbooked; bookings
+    of hotels missing from ``hotels`` are ignored; no rows for a reversed range.
+    """
+    return usage_from_deltas(hotels, usage_deltas(bookings, start, end), start, end)
+
+
 def occupancy_by_month(usage: DataFrame) -> DataFrame:
     """Monthly used room-nights, capacity (totalRooms x days in the month) and their ratio."""
     month = F.trunc("date", "month").cast("date")

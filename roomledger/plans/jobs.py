@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomledger.operators import (audit, generate, ingest, listing, lookup, occupancy, replay,
                                   requests, status, suggest, summary)
-from roomledger.plans import setup, sql_functions
+from roomledger.plans import refresh, setup, sql_functions
 from roomledger.session import scratch_folder
 from roomledger.sources import export
 from roomledger.sources.tables import Tables, read_table
@@ -419,3 +419,21 @@ def setup_tables(spark, tables_dir, database: str | None = None):
     database = database or f"roomledger_{uuid.uuid4().hex[:12]}"
     setup.attach_tables(spark, database, tables_dir)
     return setup.setup_tables(spark, database)
+
+
+def refresh_room_usage_table(spark, tables_dir, output_dir: str | None = None):
+    """Store usage for the stored bookings, replay the booking log, then refresh
+    the stored usage table for the bookings the replay produced."""
+    t = Tables(spark, tables_dir)
+    folder = output_dir or scratch_folder(spark, "refresh_room_usage_table")
+    path = f"{folder}/room_usage"
+    refresh.write_usage_table(occupancy.room_usage(t.hotels, t.bookings, YEAR_START, YEAR_END), path)
+    current = replay.replay_bookings(ingest.ingest_booking_requests(t.booking_requests),
+                                     t.hotels, t.visitors, t.bookings).bookings
+    current = _write_and_read(spark, current, folder, "bookings")
+    return refresh.refresh_room_usage(spark, path, t.bookings, current, t.hotels,
+                                      YEAR_START, YEAR_END)
+
+
+def _write_and_read(spark, df: DataFrame, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(_write(df, folder, name))

@@ -21,6 +21,18 @@ def distinct_arrivals(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """Give parsing every core when the log arrives in fewer splits than that.
+
+    A large log is read in many splits and is left alone; a small one (a few
+    Parquet row groups) would otherwise be parsed by a few tasks only.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
+
+
 def _once_per_seq(parsed: DataFrame) -> DataFrame:
     """Drop repeated deliveries after parsing.
 
@@ -77,7 +89,7 @@ def ingest_booking_requests(log: DataFrame) -> DataFrame:
     """Typed booking creates (PUT) and deletes (DELETE); POST is not allowed."""
     names = ["bookingId", "visitorId", "hotelId", "adults", "checkin", "checkout", "kids",
              "babies", "rooms", "price"]
-    df = stage_fields(log, "body", names)
+    df = stage_fields(spread(log), "body", names)
     method, is_obj = F.col("method"), F.col("_is_object")
     fields = {n: Field(n) for n in names}
     vals = {
@@ -119,7 +131,7 @@ def _text_field(f: Field) -> Column:
 def ingest_hotel_requests(log: DataFrame) -> DataFrame:
     """Typed hotel creates (PUT), updates (POST) and deletes (DELETE)."""
     names = ["hotelId", "pricePerNight", "totalRooms", "hotelname", "country"] + AMENITY_FLAGS
-    df = stage_fields(log, "body", names)
+    df = stage_fields(spread(log), "body", names)
     method, is_obj = F.col("method"), F.col("_is_object")
     f = {n: Field(n) for n in names}
     df, p = _materialize(df, {"hotelId": f["hotelId"].as_long(),
@@ -156,7 +168,7 @@ def ingest_hotel_requests(log: DataFrame) -> DataFrame:
 def ingest_visitor_requests(log: DataFrame) -> DataFrame:
     """Typed visitor creates (PUT), renames (POST) and deletes (DELETE)."""
     names = ["visitorId", "firstname", "lastname"]
-    df = stage_fields(log, "body", names)
+    df = stage_fields(spread(log), "body", names)
     method, is_obj = F.col("method"), F.col("_is_object")
     f = {n: Field(n) for n in names}
     df, p = _materialize(df, {"visitorId": f["visitorId"].as_long(),
@@ -189,7 +201,8 @@ def draft_booking_defaults(log: DataFrame) -> DataFrame:
     checkout is pushed to at least one day after check-in.
     """
     names = ["adults", "kids", "babies", "checkin", "checkout"]
-    df = (stage_fields(distinct_arrivals(log).where(F.col("method") == "PUT"), "body", names)
+    df = (stage_fields(spread(distinct_arrivals(log)).where(F.col("method") == "PUT"), "body",
+                       names)
           .where(F.col("_is_object")))
     adults = F.greatest(F.lit(1), F.coalesce(Field("adults").as_int(), F.lit(1)))
     kids = F.greatest(F.lit(0), F.coalesce(Field("kids").as_int(), F.lit(0)))

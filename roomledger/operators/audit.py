@@ -180,7 +180,7 @@ def overlapping_visitor_stays(bookings: DataFrame) -> DataFrame:
     return total.where(F.col("overlaps") > 0)
 
 
-# Reference SQL (DuckDB) for the registered parameters.
+# Equivalent SQL (DuckDB), used by the tests, for the registered parameters.
 CHECK_FOREIGN_KEYS_SQL = """
 SELECT bookingId, 'hotel' AS missing FROM bookings b
 WHERE NOT EXISTS (SELECT 1 FROM hotels h WHERE h.hotelId = b.hotelId)

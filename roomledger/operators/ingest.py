@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.parse import Field, query_param, stage_fields, whole_number
 from roomledger.functions.rules import rooms_needed
+from roomledger.operators.sizing import spread
 from roomledger.schema import AMENITY_FLAGS
 
 
@@ -21,18 +22,6 @@ def distinct_arrivals(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def spread(log: DataFrame) -> DataFrame:
-    """Give parsing every core when the log arrives in fewer splits than that.
-
-    A large log is read in many splits and is left alone; a small one (a few
-    Parquet row groups) would otherwise be parsed by a few tasks only.
-    """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores)
-    return log
-
-
 def _once_per_seq(parsed: DataFrame) -> DataFrame:
     """Drop repeated deliveries after parsing.
 

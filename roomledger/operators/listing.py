@@ -52,14 +52,19 @@ def booking_listing(bookings: DataFrame, hotels: DataFrame, visitors: DataFrame,
     return enrich(b, hotels, visitors).orderBy(*newest_first())
 
 
-def searchable_texts(listing: DataFrame) -> Column:
-    """Lower-cased display texts of the searched listing columns (nulls dropped)."""
-    texts = [F.date_format("checkin", "yyyy-MM-dd"), F.date_format("checkout", "yyyy-MM-dd"),
+def searchable_text(listing: DataFrame) -> Column:
+    """The searched listing columns as displayed, lower-cased and joined by spaces.
+
+    Tokens are split on spaces, so a token is a substring of one column
+    exactly when it is a substring of this text: a match cannot cross the
+    separator.  Null names are skipped.
+    """
+    texts = [F.col("checkin").cast("string"), F.col("checkout").cast("string"),
              F.col("adults").cast("string"), F.col("kids").cast("string"),
              F.col("babies").cast("string"), F.col("rooms").cast("string"),
              number_text(F.col("price")), F.col("hotelname"),
              F.col("visitorId").cast("string"), F.col("firstname"), F.col("lastname")]
-    return F.array_compact(F.array(*[F.lower(t) for t in texts]))
+    return F.lower(F.concat_ws(" ", *texts))
 
 
 def split_tokens(search: Column) -> Column:
@@ -67,17 +72,15 @@ def split_tokens(search: Column) -> Column:
     return F.split(F.lower(search), " ")
 
 
-def matches_all_tokens(texts: Column, tokens: Column) -> Column:
-    """Every token is a literal substring of at least one text."""
-    return F.forall(tokens, lambda t: F.exists(texts, lambda c: F.instr(c, t) > 0))
-
-
 def keyword_search(listing: DataFrame, search: str) -> DataFrame:
     """Rows of the listing in which every typed word appears in some displayed column."""
     if search is None or search.strip() == "":
         return listing
-    tokens = F.array(*[F.lit(t) for t in search.lower().split(" ")])
-    return listing.where(matches_all_tokens(searchable_texts(listing), tokens))
+    text = searchable_text(listing)
+    cond = F.lit(True)
+    for token in search.lower().split(" "):
+        cond = cond & (F.instr(text, F.lit(token)) > 0)
+    return listing.where(cond)
 
 
 def keyword_search_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
@@ -89,9 +92,9 @@ def keyword_search_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
     """
     terms = searches.select("seq", F.col("term"),
                             split_tokens(F.coalesce(F.col("term"), F.lit(""))).alias("tokens"))
-    rows = listing.select(searchable_texts(listing).alias("texts"))
-    hits = (rows.join(broadcast_if_small(terms),
-                      matches_all_tokens(F.col("texts"), F.col("tokens")))
+    rows = listing.select(searchable_text(listing).alias("text"))
+    every_token = F.forall(F.col("tokens"), lambda t: F.instr(F.col("text"), t) > 0)
+    hits = (rows.join(broadcast_if_small(terms), every_token)
             .groupBy("seq").agg(F.count(F.lit(1)).alias("matches")))
     return (terms.select("seq").join(hits, "seq", "left")
             .select("seq", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")))
@@ -104,7 +107,7 @@ SELECT b.bookingId, b.checkin, b.checkout, b.adults, b.kids, b.babies, b.rooms,
 FROM bookings b LEFT JOIN visitors v ON v.visitorId = b.visitorId
 """
 
-# Reference SQL (DuckDB) for the registered parameters.
+# Equivalent SQL (DuckDB), used by the tests, for the registered parameters.
 BOOKING_LISTING_SQL = _LISTING_SELECT + "ORDER BY b.checkin DESC, b.checkout DESC, b.bookingId DESC"
 BOOKINGS_BY_VISITOR_SQL = (_LISTING_SELECT + "WHERE b.visitorId = 1 "
                            "ORDER BY b.checkin DESC, b.checkout DESC, b.bookingId DESC")

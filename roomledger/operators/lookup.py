@@ -109,7 +109,7 @@ def hotels_with_amenities(hotels: DataFrame, amenities: list[str]) -> DataFrame:
             .orderBy(F.col("pricePerNight").asc(), F.col("hotelId").asc()))
 
 
-# Reference SQL (DuckDB) for the registered parameters.
+# Equivalent SQL (DuckDB), used by the tests, for the registered parameters.
 GET_HOTEL_SQL = "SELECT * FROM hotels WHERE hotelId = 1"
 GET_VISITOR_SQL = "SELECT * FROM visitors WHERE visitorId = 1"
 GET_BOOKING_SQL = "SELECT * FROM bookings WHERE bookingId = 10"

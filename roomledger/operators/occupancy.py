@@ -176,7 +176,7 @@ __all__ = ["calendar", "date_series", "room_usage", "occupancy_by_month",
            "overbooked_hotel_days", "peak_usage_per_hotel", "arrivals_departures_per_day",
            "daily_guests_per_hotel", "nights"]
 
-# Reference SQL (DuckDB) for the registered parameters, written in the naive
+# Equivalent SQL (DuckDB), used by the tests, for the registered parameters, written in the naive
 # form: calendar cross join, range join and GROUP BY.
 ROOM_USAGE_SQL = """
 WITH days AS (

@@ -22,3 +22,16 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for ``df`` when it holds at most ``max_rows`` rows."""
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row heavy work every core when the input arrives in fewer splits.
+
+    A large input is read in many splits and is returned unchanged, so this
+    adds no shuffle at scale; a small one (a file of one or two Parquet row
+    groups) would otherwise be processed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -65,7 +65,7 @@ def suggest_visitors(visitors: DataFrame, search_log: DataFrame,
     return _top(matches.select("seq", "visitorId", "label"), "visitorId", limit)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB), used by the tests.
 SUGGEST_HOTELS_SQL = """
 WITH t AS (SELECT seq, lower(regexp_replace(coalesce(term, ''), '^\\s+|\\s+$', '', 'g')) AS t
            FROM search_log WHERE kind = 'hotel_autocomplete'),

@@ -120,7 +120,7 @@ def stay_length_quantiles(bookings: DataFrame, hotels: DataFrame,
                     F.col("q")[2].cast("int").alias("p99"), "bookings"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB), used by the tests.
 HOTEL_BOOKING_SUMMARY_SQL = """
 SELECT h.hotelId, CAST(count(b.bookingId) AS BIGINT) AS bookings,
        CAST(coalesce(sum(b.checkout - b.checkin), 0) AS BIGINT) AS nights,

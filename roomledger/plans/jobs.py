@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roomledger.operators import (audit, generate, ingest, listing, lookup, occupancy, replay,
                                   requests, status, suggest, summary)
 from roomledger.plans import refresh, setup, sql_functions
+from roomledger.operators.sizing import spread
 from roomledger.session import scratch_folder
 from roomledger.sources import export
 from roomledger.sources.tables import Tables, read_table
@@ -84,13 +85,13 @@ def bookings_in_range(spark, tables_dir):
 
 def keyword_search(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    rows = listing.booking_listing(t.bookings, t.hotels, t.visitors)
+    rows = listing.booking_listing(spread(t.bookings), t.hotels, t.visitors)
     return listing.keyword_search(rows, SAMPLE_SEARCH)
 
 
 def keyword_search_counts(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    rows = listing.enrich(t.bookings, t.hotels, t.visitors)
+    rows = listing.enrich(spread(t.bookings), t.hotels, t.visitors)
     searches = t.search_log.where("kind = 'booking_search'")
     return listing.keyword_search_counts(rows, searches)
 

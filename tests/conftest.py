@@ -23,8 +23,6 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("spark.driver.extraJavaOptions",
-                       f"-Dderby.system.home={os.path.join(scratch, 'derby')}")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

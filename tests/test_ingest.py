@@ -7,7 +7,7 @@ import pytest
 
 from roomledger.operators import ingest
 from roomledger.sources.tables import read_table
-from tests import reference_parse as ref
+from tests import plain_parse as ref
 from tests.conftest import data_root
 
 CASES = [

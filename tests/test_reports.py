@@ -1,4 +1,4 @@
-"""Read-side jobs against reference SQL over the same tables."""
+"""Read-side jobs against equivalent SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, folder, job, sql, ordered, request):
+def test_matches_equivalent_sql(spark, folder, job, sql, ordered, request):
     from tests.conftest import data_root
     import os
     tables_dir = os.path.join(data_root(), folder)

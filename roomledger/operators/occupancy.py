@@ -172,6 +172,27 @@ def daily_guests_per_hotel(bookings: DataFrame, start, end) -> DataFrame:
             .where(F.col("guests") > 0))
 
 
+def hotel_availability(hotels: DataFrame, bookings: DataFrame, checkin, checkout,
+                       rooms: int) -> DataFrame:
+    """Hotels with ``rooms`` rooms free on every day of a stay, cheapest quote first.
+
+    Days run from check-in through checkout, both counted as used, the same
+    rule room usage applies.  quote = nightly rate x nights x rooms.
+    """
+    checkin, checkout = as_date(checkin), as_date(checkout)
+    if checkout <= checkin:
+        raise ValueError("checkout must be after check-in")
+    nights_n = (checkout - checkin).days
+    usage = room_usage(hotels, bookings, checkin, checkout)
+    least_free = usage.groupBy("hotelId").agg(F.min("freeRooms").alias("minFreeRooms"))
+    return (hotels.select("hotelId", "hotelname", "country", "pricePerNight")
+            .join(least_free, "hotelId")
+            .where(F.col("minFreeRooms") >= rooms)
+            .select("hotelId", "hotelname", "country", "pricePerNight", "minFreeRooms",
+                    (F.col("pricePerNight") * nights_n * rooms).alias("quote"))
+            .orderBy(F.col("quote").asc(), F.col("hotelId").asc()))
+
+
 __all__ = ["calendar", "date_series", "room_usage", "occupancy_by_month",
            "overbooked_hotel_days", "peak_usage_per_hotel", "arrivals_departures_per_day",
            "daily_guests_per_hotel", "nights"]
@@ -243,6 +264,23 @@ GROUP BY b.hotelId, n.night
 HAVING SUM(b.adults + b.kids + b.babies) > 0
 """
 
+HOTEL_AVAILABILITY_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM generate_series(TIMESTAMP '2030-07-01', TIMESTAMP '2030-07-05', INTERVAL 1 DAY) t(d)),
+usage AS (
+  SELECT h.hotelId, days.date, h.totalRooms - COALESCE(SUM(b.rooms), 0) AS freeRooms
+  FROM hotels h CROSS JOIN days
+  LEFT JOIN bookings b ON b.hotelId = h.hotelId AND days.date BETWEEN b.checkin AND b.checkout
+  GROUP BY h.hotelId, h.totalRooms, days.date)
+SELECT h.hotelId, h.hotelname, h.country, h.pricePerNight,
+       CAST(min(u.freeRooms) AS INTEGER) AS minFreeRooms, h.pricePerNight * 4 * 2 AS quote
+FROM hotels h JOIN usage u ON u.hotelId = h.hotelId
+GROUP BY h.hotelId, h.hotelname, h.country, h.pricePerNight
+HAVING min(u.freeRooms) >= 2
+ORDER BY quote, h.hotelId
+"""
+
 DATE_SERIES_SQL = """
 SELECT CAST(d AS DATE) AS date
 FROM generate_series(TIMESTAMP '2030-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) t(d)

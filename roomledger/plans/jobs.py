@@ -36,6 +36,16 @@ def _year_usage(t: Tables) -> DataFrame:
     return occupancy.room_usage(t.hotels, t.bookings, YEAR_START, YEAR_END)
 
 
+STAY_CHECKIN, STAY_CHECKOUT, STAY_ROOMS = dt.date(2030, 7, 1), dt.date(2030, 7, 5), 2
+
+
+def hotel_availability(spark, tables_dir):
+    """Hotels able to take a two-room party from 2030-07-01 to 2030-07-05."""
+    t = Tables(spark, tables_dir)
+    return occupancy.hotel_availability(t.hotels, t.bookings, STAY_CHECKIN, STAY_CHECKOUT,
+                                        STAY_ROOMS)
+
+
 def occupancy_by_month(spark, tables_dir):
     return occupancy.occupancy_by_month(_year_usage(Tables(spark, tables_dir)))
 

@@ -14,6 +14,7 @@ CASES = [
     (jobs.arrivals_departures_per_day, occupancy.ARRIVALS_DEPARTURES_PER_DAY_SQL, False),
     (jobs.daily_guests_per_hotel, occupancy.DAILY_GUESTS_PER_HOTEL_SQL, False),
     (jobs.date_series, occupancy.DATE_SERIES_SQL, False),
+    (jobs.hotel_availability, occupancy.HOTEL_AVAILABILITY_SQL, True),
     (jobs.booking_listing, listing.BOOKING_LISTING_SQL, True),
     (jobs.bookings_by_visitor, listing.BOOKINGS_BY_VISITOR_SQL, True),
     (jobs.bookings_by_hotel, listing.BOOKINGS_BY_HOTEL_SQL, True),

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from roomledger.operators import ingest, listing, occupancy, replay
+from tests import plain_replay
 from tests import small_tables as st
 
 D = dt.date
@@ -125,17 +126,58 @@ def test_deleted_stay_can_be_booked_again(spark):
     assert sorted(b.bookingId for b in r.bookings.collect()) == [2, 4]
 
 
-def test_removing_the_top_id_before_an_insert_is_refused(spark):
-    # Made-up requests: booking 4 holds the highest id; deleting it frees id 4.
+def test_removing_the_top_id_frees_it_for_the_next_insert(spark):
+    # Made-up requests: booking 4 holds the highest id; once it is deleted the
+    # highest id is 2, so the next booking gets 3 and a later delete of 4 finds
+    # nothing; after booking 2 goes too, the next booking takes 4 again.
+    put = json.dumps({"hotelId": 3, "visitorId": 3, "adults": 1,
+                      "checkin": "2030-02-01", "checkout": "2030-02-02"})
+    put2 = json.dumps({"hotelId": 3, "visitorId": 2, "adults": 1,
+                       "checkin": "2030-02-01", "checkout": "2030-02-02"})
     log = st.request_log(spark, [
         (1, "2030-01-01", "DELETE", "bookingId=4", None),
-        (2, "2030-01-01", "PUT", "", json.dumps({"hotelId": 3, "visitorId": 3, "adults": 1,
-                                                 "checkin": "2030-02-01",
-                                                 "checkout": "2030-02-02"})),
+        (2, "2030-01-01", "PUT", "", put),
+        (3, "2030-01-01", "DELETE", "bookingId=4", None),
+        (4, "2030-01-01", "DELETE", "bookingId=2", None),
+        (5, "2030-01-01", "PUT", "", put2),
+        (6, "2030-01-01", "PUT", "", put),
     ])
     reqs = ingest.ingest_booking_requests(log)
-    with pytest.raises(replay.ReplayError):
-        replay.replay_bookings(reqs, st.hotels(spark), st.visitors(spark), st.bookings(spark))
+    r = replay.replay_bookings(reqs, st.hotels(spark), st.visitors(spark), st.bookings(spark))
+    out = {o.seq: (o.bookingId, o.reason, o.deleted) for o in r.outcomes.collect()}
+    assert out == {1: (4, None, True), 2: (3, None, None), 3: (4, None, False),
+                   4: (2, None, True), 5: (4, None, None), 6: (None, "duplicate", None)}
+    assert sorted(b.bookingId for b in r.bookings.collect()) == [1, 3, 4]
+    rows = [x.asDict() for x in reqs.collect()]
+    for x in rows:
+        x["received_day"] = x["received_at"].date()
+    want, _ = plain_replay.replay_bookings(
+        rows, {h.hotelId: h.pricePerNight for h in st.hotels(spark).collect()},
+        {v.visitorId for v in st.visitors(spark).collect()},
+        {b.bookingId: b.asDict() for b in st.bookings(spark).collect()})
+    assert out == want
+
+
+def test_hotel_ids_freed_at_the_top_are_reused(spark):
+    # Made-up hotel requests: deleting the hotel with the highest id frees it;
+    # the renamed hotel no longer holds its first name, so it can be used again.
+    log = st.request_log(spark, [
+        (1, "2030-01-01", "DELETE", "hotelId=3", None),
+        (2, "2030-01-01", "PUT", "", json.dumps({"hotelname": "Bay Inn", "pricePerNight": 90,
+                                                 "totalRooms": 4})),
+        (3, "2030-01-01", "POST", "", json.dumps({"hotelId": 3, "hotelname": "Bay Lodge",
+                                                  "pricePerNight": 95, "totalRooms": 4})),
+        (4, "2030-01-01", "PUT", "", json.dumps({"hotelname": "Bay Inn", "pricePerNight": 90,
+                                                 "totalRooms": 4})),
+    ])
+    r = replay.replay_entities(replay.HOTEL_SPEC, ingest.ingest_hotel_requests(log),
+                               st.hotels(spark))
+    out = {o.seq: (o.hotelId, o.reason, o.deleted) for o in r.outcomes.collect()}
+    assert out == {1: (3, None, True), 2: (3, None, None), 3: (3, None, None),
+                   4: (4, None, None)}
+    table = {h.hotelId: (h.hotelname, h.pricePerNight, h.country) for h in r.table.collect()}
+    assert table[3] == ("Bay Lodge", 95.0, "Unknown") and sorted(table) == [1, 2, 3, 4]
+    assert sorted((d.hotelId, d.seq) for d in r.deaths.collect()) == [(3, 1)]
 
 
 def test_hotel_requests_strip_names_and_keep_unsent_values(spark):

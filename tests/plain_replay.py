@@ -11,62 +11,68 @@ def _needed(a, k, b):
     return math.ceil((4 * a + 2 * k + b) / 8)
 
 
+def booking_step(r, hotels, visitors, table, stays):
+    """Apply one parsed booking request to ``table`` and ``stays``; return its outcome."""
+    seq, method = r["seq"], r["method"]
+    if r["reason"] is not None:
+        return (None, r["reason"], None)
+    if method == "DELETE":
+        bid = r["bookingId"]
+        row = table.pop(bid, None)
+        if row is not None:
+            stays[(row["hotelId"], row["visitorId"], row["checkin"], row["checkout"])] -= 1
+        return (bid, None, row is not None)
+    a, kd, bb = r["adults"], r["kids"], r["babies"]
+    need = _needed(a, kd, bb)
+    rooms = r["rooms"] if r["rooms"] is not None else need
+    key = (r["hotelId"], r["visitorId"], r["checkin"], r["checkout"])
+    if a < 1:
+        reason = "no_adult"
+    elif r["checkin"] >= r["checkout"]:
+        reason = "date_order"
+    elif r["rooms"] is not None and r["rooms"] < need:
+        reason = "not_enough_rooms"
+    elif r["hotelId"] not in hotels:
+        reason = "unknown_hotel"
+    elif r["visitorId"] not in visitors:
+        reason = "unknown_visitor"
+    elif (r["bookingId"] is not None and r["bookingId"] in table) or stays.get(key, 0) > 0:
+        reason = "duplicate"
+    elif not (1 <= a <= 10 and 0 <= kd <= 10 and 0 <= bb <= 10 and 1 <= rooms <= 10):
+        reason = "out_of_range"
+    elif r["checkin"] < r["received_day"]:
+        reason = "in_the_past"
+    else:
+        reason = None
+    if reason:
+        return (None, reason, None)
+    new_id = max(table) + 1 if table else 1
+    nights = (r["checkout"] - r["checkin"]).days
+    price = r["price"] if r["price"] is not None and r["price"] > 0 else \
+        hotels[r["hotelId"]] * nights * rooms
+    table[new_id] = {"bookingId": new_id, "hotelId": r["hotelId"], "visitorId": r["visitorId"],
+                     "checkin": r["checkin"], "checkout": r["checkout"], "adults": a,
+                     "kids": kd, "babies": bb, "rooms": rooms, "price": price}
+    stays[key] = stays.get(key, 0) + 1
+    return (new_id, None, None)
+
+
+def _stays(table):
+    stays = {}
+    for r in table.values():
+        k = (r["hotelId"], r["visitorId"], r["checkin"], r["checkout"])
+        stays[k] = stays.get(k, 0) + 1
+    return stays
+
+
 def replay_bookings(requests, hotels, visitors, bookings):
     """requests: parsed rows (dicts) with received_day; hotels: {id: price}; visitors: set;
     bookings: {id: row dict}.  Returns (outcomes {seq: (bookingId, reason, deleted)}, bookings)."""
     table = dict(bookings)
-    stays = {}
-    for bid, r in table.items():
-        k = (r["hotelId"], r["visitorId"], r["checkin"], r["checkout"])
-        stays[k] = stays.get(k, 0) + 1
+    stays = _stays(table)
     out = {}
     for r in sorted(requests, key=lambda x: x["seq"]):
-        seq, method = r["seq"], r["method"]
-        if r["reason"] is not None:
-            out[seq] = (None, r["reason"], None)
-            continue
-        if method == "DELETE":
-            bid = r["bookingId"]
-            row = table.pop(bid, None)
-            if row is not None:
-                k = (row["hotelId"], row["visitorId"], row["checkin"], row["checkout"])
-                stays[k] -= 1
-            out[seq] = (bid, None, row is not None)
-            continue
-        a, kd, bb = r["adults"], r["kids"], r["babies"]
-        need = _needed(a, kd, bb)
-        rooms = r["rooms"] if r["rooms"] is not None else need
-        key = (r["hotelId"], r["visitorId"], r["checkin"], r["checkout"])
-        if a < 1:
-            reason = "no_adult"
-        elif r["checkin"] >= r["checkout"]:
-            reason = "date_order"
-        elif r["rooms"] is not None and r["rooms"] < need:
-            reason = "not_enough_rooms"
-        elif r["hotelId"] not in hotels:
-            reason = "unknown_hotel"
-        elif r["visitorId"] not in visitors:
-            reason = "unknown_visitor"
-        elif (r["bookingId"] is not None and r["bookingId"] in table) or stays.get(key, 0) > 0:
-            reason = "duplicate"
-        elif not (1 <= a <= 10 and 0 <= kd <= 10 and 0 <= bb <= 10 and 1 <= rooms <= 10):
-            reason = "out_of_range"
-        elif r["checkin"] < r["received_day"]:
-            reason = "in_the_past"
-        else:
-            reason = None
-        if reason:
-            out[seq] = (None, reason, None)
-            continue
-        new_id = max(table) + 1 if table else 1
-        nights = (r["checkout"] - r["checkin"]).days
-        price = r["price"] if r["price"] is not None and r["price"] > 0 else \
-            hotels[r["hotelId"]] * nights * rooms
-        table[new_id] = {"bookingId": new_id, "hotelId": r["hotelId"], "visitorId": r["visitorId"],
-                         "checkin": r["checkin"], "checkout": r["checkout"], "adults": a,
-                         "kids": kd, "babies": bb, "rooms": rooms, "price": price}
-        stays[key] = stays.get(key, 0) + 1
-        out[seq] = (new_id, None, None)
+        out[r["seq"]] = booking_step(r, hotels, visitors, table, stays)
     return out, table
 
 
@@ -133,3 +139,45 @@ def replay_entities(requests, table, key, names, strip, columns, unknown, cascad
                 out[seq] = (i, None, None)
     kept = {b: row for b, row in cascade_bookings.items() if row[key] not in removed}
     return out, table, kept
+
+
+def replay_all(booking_reqs, hotel_reqs, visitor_reqs, hotels, visitors, bookings):
+    """All logs in one seq order: hotel and visitor changes affect later bookings.
+
+    hotels/visitors/bookings: {id: row dict}.  Returns (outcomes keyed by
+    (log, seq), hotels, visitors, bookings).
+    """
+    hotels = {k: dict(v) for k, v in hotels.items()}
+    visitors = {k: dict(v) for k, v in visitors.items()}
+    table = {k: dict(v) for k, v in bookings.items()}
+    flags_and_main = list(next(iter(hotels.values())).keys()) if hotels else []
+    events = ([("booking", r) for r in booking_reqs] + [("hotel", r) for r in hotel_reqs]
+              + [("visitor", r) for r in visitor_reqs])
+    out = {}
+    stays = _stays(table)
+
+    for log, r in sorted(events, key=lambda e: e[1]["seq"]):
+        seq = r["seq"]
+        if r["reason"] is not None:
+            out[(log, seq)] = (None, r["reason"], None)
+            continue
+        if log == "booking":
+            out[(log, seq)] = booking_step(r, {i: h["pricePerNight"] for i, h in hotels.items()},
+                                           visitors, table, stays)
+            continue
+        if log == "hotel":
+            key, names, strip, cols, unknown = ("hotelId", ["hotelname"], True, flags_and_main[1:],
+                                                "unknown_hotel")
+            store = hotels
+        else:
+            key, names, strip, cols, unknown = ("visitorId", ["firstname", "lastname"], False,
+                                                ["firstname", "lastname"], "unknown_visitor")
+            store = visitors
+        sub, new_store, kept = replay_entities([r], store, key, names, strip, cols, unknown, table)
+        out[(log, seq)] = sub[seq]
+        store.clear()
+        store.update(new_store)
+        if len(kept) != len(table):
+            table = kept
+            stays = _stays(table)
+    return out, hotels, visitors, table

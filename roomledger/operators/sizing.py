@@ -1,8 +1,8 @@
-"""Size checks before broadcasting a join side.
+"""Size check before broadcasting a join side.
 
-A side is broadcast only after a bounded count proves it small; otherwise the
-join is left to the planner (sort-merge or shuffled hash join, re-planned by
-adaptive execution).  The count reads at most ``max_rows + 1`` rows.
+A side is broadcast only after its bytes have been summed and found small;
+otherwise the join is left to the planner (sort-merge or shuffled hash join,
+re-planned by adaptive execution).
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Default bound for broadcasting a dimension or a list of search terms.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
+ROW_OVERHEAD = 16
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def size_in_bytes(df: DataFrame) -> int:
+    """Bytes that the rows of ``df`` take, summed by the executors."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) + 8
+             if kind in ("string", "binary") or "<" in kind else F.lit(8) for name, kind in df.dtypes]
+    row = sum(sizes, F.lit(ROW_OVERHEAD))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` when it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when it takes at most ``max_bytes``."""
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df
 
 
 def spread(df: DataFrame) -> DataFrame:

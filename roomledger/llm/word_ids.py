@@ -8,33 +8,58 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered by a task; when there are more, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
+LONGEST_WITH_MARK = 8
+SEPARATOR = "\x01"
 
 
 class WordIds(dict):
-    """Ids by word, as little-endian unsigned 32-bit numbers.
+    """Ids by lower-case word, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space and never join what it separates:
-    the ids of a text are then those of its words in a row.
+    For tokenizers that drop white space, ignore case and never join letters
+    with marks or what white space separates: the ids of a text are then those
+    of its words in a row, and a comma or full stop after letters is a word of
+    its own.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self[b""] = b""
 
-    def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encoded(word)
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in (b",", b".") and word[:-1].decode().isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+            if len(word) > LONGEST_WITH_MARK:
+                return ids
+        else:
+            ids = self.encoded(word.decode()).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
             self[word] = ids
         return ids
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the words of letters among ``words`` together, which takes half the time of one by one."""
+        words = [w for w in {w.rstrip(b",.") for w in words} if w not in self and w.decode().isalpha()]
+        if len(self) + len(words) > REMEMBERED_WORDS:
+            self.clear()
+            self[b""] = b""
+        ids = self.encoded(f" {SEPARATOR} ".join(map(bytes.decode, words)))
+        ends = np.append(np.flatnonzero(ids == self.separator[0]), len(ids))
+        if len(ends) == len(words):
+            ids = ids.tobytes()
+            for word, begin, end in zip(words, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
+                self[word] = ids[4 * begin:4 * end]
+
     def text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        words = text.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ")
+        if len(new := {w for w in set(words) if w not in self and len(w) <= LONGEST_REMEMBERED}) > 1:
+            self.learn(new)
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -33,6 +33,7 @@ _ISO_DASHED = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})([T ]{_TIME})?$"
 _ISO_BASIC = rf"^(\d{{4}})(\d{{2}})(\d{{2}})([T ]{_TIME})?$"
 _US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 _WHOLE = r"^[+-]?\d+$"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -81,14 +82,16 @@ class Field:
         return F.when(v.between(INT_MIN, INT_MAX), v.cast("int"))
 
     def as_double(self) -> Column:
+        text = strip_ws(self.string)
         return (F.when(self.is_number, F.try_variant_get(self.value, "$", "double"))
-                .when(self.is_string, strip_ws(self.string).try_cast("double")))
+                .when(self.is_string & text.rlike(_DECIMAL), text.try_cast("double")))
 
     def as_date(self) -> Column:
         return F.when(self.is_string, date_text(self.string))
 
     def as_text(self) -> Column:
-        return F.when(self.is_string | self.is_number, self.string)
+        """A string as sent; a number as it was written, so that 42.0 stays "42.0"."""
+        return F.when(self.is_string, self.string).when(self.is_number, F.get_json_object("body", f"$.{self.name}"))
 
     def as_flag(self) -> Column:
         return F.when(self.sent, F.lower(strip_ws(self.string)).isin(TRUE_TEXTS))
@@ -98,8 +101,10 @@ def stage_fields(df, body: str, names: list[str]):
     """Add, per field, its sub-value, JSON type and text, extracted once.
 
     Later expressions refer to these columns instead of repeating the
-    extraction, which keeps the generated code small.
+    extraction, which keeps the generated code small.  Of a key that an object
+    repeats, the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.withColumn("_body", parse_body(F.col(body)))
     subs = [F.try_variant_get(F.col("_body"), f"$.{n}", "variant").alias(f"_f_{n}") for n in names]
     parsed = parsed.select("*", *subs)

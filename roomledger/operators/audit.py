@@ -58,7 +58,8 @@ def booking_rules(as_of=None) -> list[tuple[str, Column]]:
          > r.cast("long") * 8)]
     if as_of is not None:
         day = F.lit(as_date(as_of))
-        rules.append(("in_the_past", (F.col("checkin") < day) | (F.col("checkout") < day)))
+        rules.append(("in_the_past", (F.least("checkin", "checkout") < day)
+                      & F.col("checkin").isNotNull() & F.col("checkout").isNotNull()))
     return rules
 
 
@@ -208,7 +209,8 @@ SELECT bookingId, rule FROM (
     CASE WHEN NOT (rooms BETWEEN 1 AND 10) THEN 'rooms_range' END,
     CASE WHEN NOT (checkin < checkout) THEN 'date_order' END,
     CASE WHEN rooms < ceil(adults / 2 + kids / 4 + babies / 8) THEN 'not_enough_rooms' END,
-    CASE WHEN checkin < DATE '2030-01-01' OR checkout < DATE '2030-01-01' THEN 'in_the_past' END
+    CASE WHEN checkin IS NOT NULL AND checkout IS NOT NULL
+      AND least(checkin, checkout) < DATE '2030-01-01' THEN 'in_the_past' END
   ]) AS rule FROM bookings)
 WHERE rule IS NOT NULL
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.parse import Field, query_param, stage_fields, whole_number
-from roomledger.functions.rules import rooms_needed
+from roomledger.functions.rules import rooms_needed, utc_day
 from roomledger.operators.sizing import spread
 from roomledger.schema import AMENITY_FLAGS
 
@@ -196,7 +196,7 @@ def draft_booking_defaults(log: DataFrame) -> DataFrame:
     adults = F.greatest(F.lit(1), F.coalesce(Field("adults").as_int(), F.lit(1)))
     kids = F.greatest(F.lit(0), F.coalesce(Field("kids").as_int(), F.lit(0)))
     babies = F.greatest(F.lit(0), F.coalesce(Field("babies").as_int(), F.lit(0)))
-    checkin = F.coalesce(Field("checkin").as_date(), F.to_date("received_at"))
+    checkin = F.coalesce(Field("checkin").as_date(), utc_day(F.col("received_at")))
     out = df.select("seq", adults.alias("adults"), kids.alias("kids"), babies.alias("babies"),
                     checkin.alias("checkin"), Field("checkout").as_date().alias("sentOut"))
     return out.select(

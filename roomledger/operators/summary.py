@@ -101,10 +101,13 @@ def visitor_stay_gaps(bookings: DataFrame) -> DataFrame:
                          F.datediff("checkin", prev_out).cast("int").alias("gapDays"))
 
 
-def approx_distinct_visitors_per_hotel(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per hotel (relative error ``rsd``)."""
+def approx_distinct_visitors_per_hotel(bookings: DataFrame, bits: int = 14) -> DataFrame:
+    """Estimate of distinct visitors per hotel, from a sketch of 2 to the power ``bits`` registers.
+
+    The sketch holds few visitors exactly, so small hotels are not off either.
+    """
     return bookings.groupBy("hotelId").agg(
-        F.approx_count_distinct("visitorId", rsd).cast("long").alias("distinctVisitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitorId", bits)).cast("long").alias("distinctVisitors"))
 
 
 def stay_length_quantiles(bookings: DataFrame, hotels: DataFrame,

@@ -420,15 +420,15 @@ def generate_bookings(spark, tables_dir):
 
 
 def setup_tables(spark, tables_dir, database: str | None = None):
-    """Setup over the folder's tables attached to a catalog database.
+    """Setup over copies of the folder's tables in a catalog database.
 
-    The attached tables already exist and hold rows, so setup creates and
+    The copies already exist and hold rows, so setup creates and
     fills nothing and reports their row counts; run against an empty
     database it creates and fills all three.
     """
     import uuid
     database = database or f"roomledger_{uuid.uuid4().hex[:12]}"
-    setup.attach_tables(spark, database, tables_dir)
+    setup.copy_tables(spark, database, tables_dir)
     return setup.setup_tables(spark, database)
 
 

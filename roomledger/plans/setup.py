@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomledger.operators.generate import generate_bookings, generate_hotels, generate_visitors
 from roomledger.schema import BOOKINGS, HOTELS, VISITORS
+from roomledger.sources.tables import read_table
 
 SCHEMAS = {"hotels": HOTELS, "visitors": VISITORS, "bookings": BOOKINGS}
 SEED_HOTELS = 40
@@ -82,10 +83,9 @@ def setup_tables(spark: SparkSession, database: str, drop_schema: bool = False,
     return out
 
 
-def attach_tables(spark: SparkSession, database: str, tables_dir: str) -> None:
-    """Register the Parquet tables of ``tables_dir`` as tables of ``database``."""
+def copy_tables(spark: SparkSession, database: str, tables_dir: str) -> None:
+    """Make tables of ``database`` with the rows of the Parquet tables of ``tables_dir``, which are only read."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for t in SCHEMAS:
         if not spark.catalog.tableExists(f"{database}.{t}"):
-            spark.sql(f"CREATE TABLE `{database}`.`{t}` USING parquet "
-                      f"LOCATION '{tables_dir.rstrip('/')}/{t}.parquet'")
+            read_table(spark, tables_dir, t).write.saveAsTable(f"`{database}`.`{t}`")

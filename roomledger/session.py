@@ -35,13 +35,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
     SparkContext checkpoint folder.  Jobs that cut lineage or write
     intermediate tables use it; it must be a path every executor can reach.
     When the session names none, a folder inside the SQL warehouse (the
-    shared location tables are written to) is used instead.
+    shared location tables are written to) is used instead, unless executors
+    on other machines could not reach it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = warehouse.rstrip("/") + "/_roomledger_checkpoints"
     if not current:
         sc.setCheckpointDir(folder)

@@ -11,6 +11,7 @@ names distinct from each other as well.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from roomledger.operators.ordering import number_in_order, running_sum
 from roomledger.operators.requests import max_id
 from roomledger.operators.sizing import broadcast_if_small
 from roomledger.schema import AMENITY_FLAGS, BOOKING_COLUMNS, HOTEL_COLUMNS
+from roomledger.session import cut_lineage
 
 # Hotel name parts: a setting word, a place name built from two syllable
 # lists, and a kind of house.
@@ -55,7 +57,6 @@ LAST_NAMES = [h + t for h in LAST_HEADS for t in LAST_TAILS]
 _HOTEL_BLOCK = len(SETTING_WORDS) * len(PLACES) * len(HOUSE_KINDS)
 _VISITOR_BLOCK = len(FIRST_NAMES) * len(LAST_NAMES)
 _STEP = 7919
-MAX_NAME_ROUNDS = 1000
 
 
 def draw(seed: int, row, field: str, n: int) -> Column:
@@ -102,27 +103,30 @@ def visitor_name(c: Column, seed: int) -> tuple[Column, Column]:
     return first, F.concat_ws("-", *parts)
 
 
-def _unique_against(rows: DataFrame, existing: DataFrame, names: list[str], n: int, name_fn):
-    """Re-draw the names of rows clashing with ``existing`` until none clash."""
-    taken = existing.select(*names).distinct()
-    for r in range(1, MAX_NAME_ROUNDS + 1):
-        clash = rows.join(taken, names, "left_semi")
-        if clash.limit(1).count() == 0:
-            return rows
-        fixed = name_fn(clash.select("j"), r)
-        rows = rows.join(clash.select("j"), "j", "left_anti").unionByName(fixed)
-    raise RuntimeError("could not find unused names")
+def _unused_names(existing: DataFrame, names: dict[str, Column], n: int) -> DataFrame:
+    """``j`` (0 to n - 1) and its first name among candidates j, j + n, j + 2n, ... that ``existing`` lacks.
+
+    ``names`` are columns of the candidate ``c``.  One pass looks at as many
+    candidates as there are rows in all, so that names made by earlier calls
+    are passed over together; rows left over look at twice as many each time.
+    """
+    spark, taken = existing.sparkSession, existing.select(*names)
+    rows = spark.range(n).withColumnRenamed("id", "j")
+    begin, end, found = 0, n + existing.count(), []
+    while True:
+        tried = (spark.range(begin, end).select(F.col("id").alias("c"), (F.col("id") % max(n, 1)).alias("j"))
+                 .join(rows, "j", "left_semi").withColumns(names).join(taken, list(names), "left_anti"))
+        found.append(cut_lineage(tried.groupBy("j").agg(F.min_by(F.struct(*names), "c").alias("name")).select("j", "name.*")))
+        rows = cut_lineage(rows.join(found[-1], "j", "left_anti"))
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        begin, end = end, 3 * end - 2 * begin
 
 
 def generate_hotels(spark: SparkSession, existing: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame:
     """``n`` new hotels with ids after the current maximum and names not yet used."""
     m = max_id(existing, "hotelId")
-
-    def named(df: DataFrame, r: int) -> DataFrame:
-        return df.withColumn("hotelname", hotel_name(F.col("j") + F.lit(n) * r, seed))
-
-    rows = named(spark.range(n).withColumnRenamed("id", "j"), 0)
-    rows = _unique_against(rows, existing, ["hotelname"], n, named)
+    rows = _unused_names(existing, {"hotelname": hotel_name(F.col("c"), seed)}, n)
     hid = F.col("j") + F.lit(m + 1)
     flags = [(draw(seed, hid, a, 2) == 1).alias(a) for a in AMENITY_FLAGS]
     return rows.select(
@@ -138,13 +142,8 @@ def generate_visitors(spark: SparkSession, existing: DataFrame, n: int = 10000,
     """``max(n, 2)`` new visitors with ids after the current maximum and unused name pairs."""
     n = max(int(n), 2)
     m = max_id(existing, "visitorId")
-
-    def named(df: DataFrame, r: int) -> DataFrame:
-        first, last = visitor_name(F.col("j") + F.lit(n) * r, seed)
-        return df.withColumn("firstname", first).withColumn("lastname", last)
-
-    rows = named(spark.range(n).withColumnRenamed("id", "j"), 0)
-    rows = _unique_against(rows, existing, ["firstname", "lastname"], n, named)
+    first, last = visitor_name(F.col("c"), seed)
+    rows = _unused_names(existing, {"firstname": first, "lastname": last}, n)
     return rows.select((F.col("j") + F.lit(m + 1)).alias("visitorId"), "firstname", "lastname")
 
 

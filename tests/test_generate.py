@@ -31,6 +31,15 @@ def test_hotel_names_avoid_existing_names(spark):
     assert not ({r.hotelname for r in first.collect()} & {r.hotelname for r in again.collect()})
 
 
+def test_names_of_many_earlier_calls_are_passed_over(spark):
+    table = st.hotels(spark)
+    for _ in range(6):
+        table = table.unionByName(generate.generate_hotels(spark, table, 20, seed=4))
+    names = [r.hotelname for r in table.collect()]
+    assert len(names) == len(set(names)) == 3 + 6 * 20
+    assert generate.generate_hotels(spark, table, 0).count() == 0
+
+
 def test_visitors_unique_pairs_beyond_one_block(spark):
     v = generate.generate_visitors(spark, st.visitors(spark), 9000, seed=5)
     rows = v.collect()

@@ -87,16 +87,16 @@ def keyword_search_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
     """For each (seq, term) search, how many listing rows it keeps; zeros included.
 
     The searches are a bounded list (the search log), broadcast after a size
-    check; each listing row is tested against every search once and only the
-    matching (row, seq) pairs are counted, pre-aggregated before the shuffle.
+    check; each listing row is tested once against every different search, and
+    the matches are counted by search before the shuffle.
     """
     terms = searches.select("seq", F.col("term"),
                             split_tokens(F.coalesce(F.col("term"), F.lit(""))).alias("tokens"))
     rows = listing.select(searchable_text(listing).alias("text"))
     every_token = F.forall(F.col("tokens"), lambda t: F.instr(F.col("text"), t) > 0)
-    hits = (rows.join(broadcast_if_small(terms), every_token)
-            .groupBy("seq").agg(F.count(F.lit(1)).alias("matches")))
-    return (terms.select("seq").join(hits, "seq", "left")
+    hits = (rows.join(broadcast_if_small(terms.select("tokens").distinct()), every_token)
+            .groupBy("tokens").agg(F.count(F.lit(1)).alias("matches")))
+    return (terms.select("seq", "tokens").join(hits, "tokens", "left")
             .select("seq", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")))
 
 

@@ -34,6 +34,11 @@ def name_searches(search_log: DataFrame, kind: str, exact: bool) -> DataFrame:
             .select("seq", strip_ws(F.coalesce("term", F.lit(""))).alias("term")))
 
 
+def once_each(searches: DataFrame, term: str) -> DataFrame:
+    """(term, seqs): each different term of the search log with the searches that sent it."""
+    return searches.groupBy(term).agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+
+
 def search_hotels(hotels: DataFrame, terms: DataFrame, exact: bool) -> DataFrame:
     """One row per (seq, hotel) matching the term; a blank term matches every hotel.
 
@@ -41,6 +46,7 @@ def search_hotels(hotels: DataFrame, terms: DataFrame, exact: bool) -> DataFrame
     substring search matches '%term%' with % and _ as wildcards.
     """
     h = hotels.select(HOTEL_MAIN_COLUMNS)
+    terms = once_each(terms, "term")
     if exact:
         named = h.join(broadcast_if_small(terms.where(F.col("term") != "")),
                        F.col("hotelname") == F.col("term"))
@@ -49,7 +55,7 @@ def search_hotels(hotels: DataFrame, terms: DataFrame, exact: bool) -> DataFrame
     else:
         found = h.join(broadcast_if_small(terms),
                        F.like(F.col("hotelname"), contains_pattern(F.col("term"))))
-    return (found.select("seq", *HOTEL_MAIN_COLUMNS)
+    return (found.select(F.explode("seqs").alias("seq"), *HOTEL_MAIN_COLUMNS)
             .orderBy("seq", F.col("hotelId").desc()))
 
 
@@ -58,20 +64,18 @@ def search_visitors(visitors: DataFrame, terms: DataFrame, exact: bool) -> DataF
 
     A term never spans both names, so 'first last' matches neither.
     """
-    names = visitors.select("visitorId", F.explode(F.array("firstname", "lastname")).alias("name"))
+    v = visitors.select(VISITOR_COLUMNS)
+    terms = once_each(terms, "term")
     if exact:
-        named = (names.join(broadcast_if_small(terms.where(F.col("term") != "")),
-                            F.col("name") == F.col("term"))
-                 .select("seq", "visitorId"))
-        blank = (visitors.select("visitorId")
-                 .crossJoin(broadcast_if_small(terms.where(F.col("term") == "").select("seq"))))
-        keys = named.unionByName(blank)
+        named = broadcast_if_small(terms.where(F.col("term") != ""))
+        first = v.join(named, F.col("firstname") == F.col("term"))
+        last = v.where(~F.col("lastname").eqNullSafe(F.col("firstname"))).join(named, F.col("lastname") == F.col("term"))
+        blank = v.crossJoin(broadcast_if_small(terms.where(F.col("term") == "")))
+        found = first.unionByName(last).unionByName(blank)
     else:
-        keys = (names.join(broadcast_if_small(terms),
-                           F.like(F.col("name"), contains_pattern(F.col("term"))))
-                .select("seq", "visitorId"))
-    return (keys.distinct().join(visitors, "visitorId")
-            .select("seq", *VISITOR_COLUMNS)
+        pattern = contains_pattern(F.col("term"))
+        found = v.join(broadcast_if_small(terms), F.like(F.col("firstname"), pattern) | F.like(F.col("lastname"), pattern))
+    return (found.select(F.explode("seqs").alias("seq"), *VISITOR_COLUMNS)
             .orderBy("seq", F.col("visitorId").desc()))
 
 

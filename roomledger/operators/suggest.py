@@ -2,8 +2,8 @@
 
 Each term keeps at most ``limit`` suggestions, largest id first.  The terms
 are a bounded list and are broadcast after a size check; the per-term top-k
-is a ranked window that Spark limits per partition before the shuffle, and
-the number of matches per term is a separate pre-aggregated count.
+is a ranked window that Spark limits per partition before the shuffle.  A term
+typed several times is matched once.
 """
 
 from __future__ import annotations
@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.text import contains_pattern, number_text, strip_ws
+from roomledger.operators.lookup import once_each
 from roomledger.operators.sizing import broadcast_if_small
 
 SUGGESTION_LIMIT = 100
 
 
 def _top(matches: DataFrame, key: str, limit: int) -> DataFrame:
-    order = Window.partitionBy("seq").orderBy(F.col(key).desc())
+    """The first ``limit`` matches (seqs, key, label) of each list of seqs, for each seq.
+
+    Two are looked at even for a smaller limit, to tell a single match.
+    """
+    order = Window.partitionBy("seqs").orderBy(F.col(key).desc())
     ranked = (matches.withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= limit))
-    counts = matches.groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
-    return (ranked.join(counts, "seq")
-            .select("seq", key, "label", F.col("rank").cast("int"),
+              .where(F.col("rank") <= max(limit, 2))
+              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("seqs"))))
+    return (ranked.where(F.col("rank") <= limit)
+            .select(F.explode("seqs").alias("seq"), key, "label", F.col("rank").cast("int"),
                     (F.col("n") == 1).alias("autoSelected")))
 
 
@@ -42,8 +47,8 @@ def suggest_hotels(hotels: DataFrame, search_log: DataFrame,
     terms = (search_log.where(F.col("kind") == "hotel_autocomplete")
              .select("seq", F.lower(strip_ws(F.coalesce("term", F.lit("")))).alias("t")))
     labels = hotels.select("hotelId", hotel_label().alias("label"))
-    matches = labels.join(broadcast_if_small(terms), F.instr(F.lower("label"), F.col("t")) > 0)
-    return _top(matches.select("seq", "hotelId", "label"), "hotelId", limit)
+    matches = labels.join(broadcast_if_small(once_each(terms, "t")), F.instr(F.lower("label"), F.col("t")) > 0)
+    return _top(matches.select("seqs", "hotelId", "label"), "hotelId", limit)
 
 
 def suggest_visitors(visitors: DataFrame, search_log: DataFrame,
@@ -60,9 +65,9 @@ def suggest_visitors(visitors: DataFrame, search_log: DataFrame,
     people = visitors.select("visitorId", F.lower("firstname").alias("f"),
                              F.lower("lastname").alias("l"),
                              F.concat_ws(" ", "firstname", "lastname").alias("label"))
-    matches = people.join(broadcast_if_small(terms),
+    matches = people.join(broadcast_if_small(once_each(terms, "pattern")),
                           F.like(F.col("f"), F.col("pattern")) | F.like(F.col("l"), F.col("pattern")))
-    return _top(matches.select("seq", "visitorId", "label"), "visitorId", limit)
+    return _top(matches.select("seqs", "visitorId", "label"), "visitorId", limit)
 
 
 # Equivalent SQL (DuckDB), used by the tests.

@@ -1,10 +1,9 @@
 """Keep daily room usage current as bookings arrive.
 
-The sweep deltas of the arriving bookings are summed per (hotelId, date) by a
-stateful streaming aggregation; its state lives in the checkpoint, so a
-restart neither loses nor double-counts bookings.  Each micro-batch writes
-the complete delta table (bounded by hotels x days) under its batch id, and
-usage is the running sum of the latest deltas over each hotel's days.
+Each micro-batch writes only the sweep deltas of its own bookings, summed per
+(hotelId, date), under its batch id; a batch that runs again after a restart
+overwrites what it wrote before, so no booking is lost or counted twice.
+Usage is the running sum of all deltas over each hotel's days.
 """
 
 from __future__ import annotations
@@ -20,20 +19,17 @@ from roomledger.schema import BOOKINGS
 def start_room_usage_stream(spark: SparkSession, bookings_dir: str, start, end, out_dir: str,
                             checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     stream = spark.readStream.schema(BOOKINGS).parquet(bookings_dir)
-    deltas = usage_deltas(stream, start, end)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={batch_id}")
+        usage_deltas(batch, start, end).write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={batch_id}")
 
-    writer = (deltas.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def room_usage_result(spark: SparkSession, hotels: DataFrame, out_dir: str, start, end) -> DataFrame:
-    """Usage over the range from the deltas of the last completed micro-batch."""
-    all_deltas = spark.read.parquet(f"{out_dir}/deltas")
-    top = all_deltas.agg(F.max("batch_id")).first()[0]
-    latest = all_deltas.where(F.col("batch_id") == top).drop("batch_id")
-    return usage_from_deltas(hotels, latest, start, end)
+    """Usage over the range from the deltas of all micro-batches so far."""
+    deltas = (spark.read.parquet(f"{out_dir}/deltas").groupBy("hotelId", "date")
+              .agg(F.sum("delta").alias("delta")))
+    return usage_from_deltas(hotels, deltas, start, end)

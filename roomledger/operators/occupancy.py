@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.rules import nights
 
-# Calendars longer than this are joined without a broadcast hint.
-MAX_BROADCAST_DAYS = 5_000_000
-
 
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -53,10 +50,7 @@ def date_series(bookings: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def _grid(hotels: DataFrame, start, end) -> DataFrame:
-    days = calendar(hotels.sparkSession, start, end)
-    n_days = max((as_date(end) - as_date(start)).days + 1, 0)
-    if n_days <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
+    days = F.broadcast(calendar(hotels.sparkSession, start, end))
     return hotels.select("hotelId", "hotelname", "country", "totalRooms").crossJoin(days)
 
 

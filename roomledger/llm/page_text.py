@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.bounded_sample import rows_of_lowest_hash
+
 TRAINING_PAGES = 200
 LAYOUTS = 1500
 HIDDEN = 16
@@ -245,8 +247,8 @@ def extract(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame
     The model is fitted on ``training_pages`` pages chosen by a hash of their
     id, then reads every page whole.
     """
-    sample = pages.where("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages)
-    model = pages.sparkSession.sparkContext.broadcast(train([blocks(r.html) for r in sample.collect()]))
+    sample = rows_of_lowest_hash(pages.select("page_id", "html"), "page_id", training_pages, "html is not null")
+    model = pages.sparkSession.sparkContext.broadcast(train([blocks(r.html) for r in sample]))
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.bounded_sample import rows_of_lowest_hash
 from roomledger.llm.components import connected_components
 from roomledger.session import cut_lineage
 
@@ -170,7 +171,7 @@ def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, lea
 
 def recall(classes: DataFrame, links: DataFrame, least: float, audited: int = AUDITED) -> float:
     """The share of the links of a sample of vectors that are among ``links``; 1 if there are none to find."""
-    sample = classes.orderBy(F.xxhash64("id")).limit(audited).select("id", "space", "vector").toPandas()
+    sample = pd.DataFrame(rows_of_lowest_hash(classes.select("id", "space", "vector"), "id", audited), columns=["id", "space", "vector"])
     if sample.empty:
         return 1.0
     shared = classes.sparkSession.sparkContext.broadcast(sample)

@@ -10,9 +10,12 @@ as well as the raw text does.
 
 N-grams are single words and pairs of word shapes (capitals, digits, marks,
 whether the word before is repeated); each counts once in a document, so that
-one text cannot make a word common.  A ratio is taken as 1 unless the labelled
-documents bear it out, so that long ordinary texts gather no weight from the
-noise of rare words.
+one text cannot make a word common.  N-grams have a ratio of their own only
+where the labelled documents bear it out, so that long ordinary texts gather no
+weight from the noise of rare words.  All others share the ratio of their
+totals, which is above 1 where unwanted n-grams have one of their own: a long
+good text holds some of those by chance, and its many ordinary ones make up for
+them.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from roomledger.llm.hashing import Words, blocks, mixed
 from roomledger.operators.sizing import broadcast_if_small
 
 BUCKETS = 1 << 19
-# A ratio counts where the labelled documents that hold the n-gram are wanted less or more often than
+# An n-gram has its own ratio where the labelled documents that hold it are wanted less or more often than
 # others by this many standard deviations, and where the ratio is this far from 1.
 MIN_DEVIATIONS = 3.5
 MIN_FACTOR = 4.0
@@ -88,7 +91,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS) -> np
     share = total(good) / total(labelled)
     deviations = np.abs(good - labelled * share) / np.sqrt(labelled * share * (1 - share) + 1)
     clear = (deviations >= MIN_DEVIATIONS) & (np.abs(ratio) >= np.log(MIN_FACTOR))
-    return np.where(clear, ratio, 0).astype(np.float32).ravel()
+    left = lambda x: (np.where(clear, 0, x).sum(axis=1, keepdims=True) + 1) / (x.sum(axis=1, keepdims=True) + 1)
+    return np.where(clear, ratio, np.log(left(good) / left(raw))).astype(np.float32).ravel()
 
 
 def with_log_weight(docs: DataFrame, ratios: np.ndarray, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ in its shards are united.  Each vector is then searched for once, in its home
 shard: greedily from the shard's medoid, and from its own place in the graph,
 and outward from everything found within range until nothing new is.  Links
 are verified in double precision, and the share of links found is audited
-against a plain comparison for a sample of vectors with all others; while it
-is too low, vectors go to more shards.
+against a plain comparison of sampled vectors with all others, until enough
+vectors with links have been seen; while it is too low, vectors go to more
+shards.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.bounded_sample import rows_of_lowest_hash
 from roomledger.llm.components import connected_components
 from roomledger.session import cut_lineage
 
@@ -31,9 +31,11 @@ NEIGHBOURS = 24
 PRUNING = 1.2
 BEAM = 12
 MIN_RECALL = 0.95
-# Vectors sampled for the cluster centres (for each centre) and for the audit.
+# Vectors sampled for the cluster centres, for each centre.
 SAMPLE_PER_CENTRE = 16
-AUDITED = 200
+# Vectors compared first and at most at once in the audit, and how many with links it must see.
+AUDITED, AUDITED_AT_ONCE = 200, 2000
+AUDITED_WITH_LINKS = 100
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -169,11 +171,8 @@ def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, lea
     return cut_lineage(placed.join(united, "id").groupBy("shard").applyInPandas(search, "a long, b long").distinct())
 
 
-def recall(classes: DataFrame, links: DataFrame, least: float, audited: int = AUDITED) -> float:
-    """The share of the links of a sample of vectors that are among ``links``; 1 if there are none to find."""
-    sample = pd.DataFrame(rows_of_lowest_hash(classes.select("id", "space", "vector"), "id", audited), columns=["id", "space", "vector"])
-    if sample.empty:
-        return 1.0
+def _true_links(classes: DataFrame, sample: pd.DataFrame, least: float) -> DataFrame:
+    """``space, own, a, b`` for every link of the vectors ``own`` of the sample, by comparison with all vectors."""
     shared = classes.sparkSession.sparkContext.broadcast(sample)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,11 +183,29 @@ def recall(classes: DataFrame, links: DataFrame, least: float, audited: int = AU
                     near = _unit(np.stack(own.vector.to_numpy())) @ _unit(np.stack(rows.vector.to_numpy())).T >= least
                     i, j = np.nonzero(near)
                     i, j = own.id.to_numpy()[i], rows.id.to_numpy()[j]
-                    yield pd.DataFrame({"a": np.minimum(i, j), "b": np.maximum(i, j)})[i != j]
+                    yield pd.DataFrame({"space": space, "own": i, "a": np.minimum(i, j), "b": np.maximum(i, j)})[i != j]
 
-    true = classes.select("id", "space", "vector").mapInPandas(compare, "a long, b long").distinct()
-    total, found = true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count("*"), F.count("found")).first()
-    return found / total if total else 1.0
+    return classes.select("id", "space", "vector").mapInPandas(compare, "space string, own long, a long, b long")
+
+
+def spaces_with_lost_links(classes: DataFrame, links: DataFrame, least: float, min_recall: float) -> list[str]:
+    """The spaces where less than ``min_recall`` of the audited links are among ``links``.
+
+    Vectors are audited in blocks until ``AUDITED_WITH_LINKS`` of them have
+    links, or else all vectors: a sample without links tells nothing.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    count, seen, totals = max(classes.count(), 1), 0, {}
+    begin, size = 0.0, AUDITED
+    while begin < 1 and seen < AUDITED_WITH_LINKS:
+        end = begin + size / count
+        sample = classes.where((place >= begin) & (place < end)).select("id", "space", "vector").toPandas()
+        for r in _true_links(classes, sample, least).join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").groupBy("space").agg(
+                F.count("*").alias("n"), F.count("found").alias("found"), F.count_distinct("own").alias("own")).collect():
+            n, found = totals.get(r.space, (0, 0))
+            totals[r.space], seen = (n + r.n, found + r.found), seen + r.own
+        begin, size = end, min(2 * size, AUDITED_AT_ONCE)
+    return [space for space, (n, found) in totals.items() if found < min_recall * n]
 
 
 def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, min_recall: float = MIN_RECALL) -> DataFrame:
@@ -209,7 +226,7 @@ def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, min_recall: f
     classes = cut_lineage(classes.withColumn("id", F.monotonically_increasing_id()))
     centres, overlap = _centres(classes), 2
     links = _links(classes, centres, overlap, least)
-    while recall(classes, links, least) < min_recall and overlap < max(map(len, centres.values()), default=0):
+    while spaces_with_lost_links(classes, links, least, min_recall) and overlap < max(map(len, centres.values()), default=0):
         overlap *= 2
         links = _links(classes, centres, overlap, least)
 

@@ -46,3 +46,18 @@ def test_links_and_components(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_few_links_among_many_vectors_are_missed_when_lost(spark, monkeypatch):
+    search, calls = vectors._links, []
+
+    def lose_all_at_first(*args, **options):
+        calls.append(args)
+        return search(*args, **options).where("true" if len(calls) > 1 else "false")
+
+    monkeypatch.setattr(vectors, "_links", lose_all_at_first)
+    x = np.random.default_rng(5).normal(size=(3000, 24))
+    x[:2] = x[2:4] * 2 + 0.01
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x.astype(np.float32))]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).where("n_links > 0").collect()
+    assert {r.vec_id: r.n_links for r in found} == {0: 1, 1: 1, 2: 1, 3: 1}

@@ -8,8 +8,9 @@ shard: greedily from the shard's medoid, and from its own place in the graph,
 and outward from everything found within range until nothing new is.  Links
 are verified in double precision, and the share of links found is audited
 against a plain comparison of sampled vectors with all others, until enough
-vectors with links have been seen; while it is too low, vectors go to more
-shards.
+vectors with links have been seen.  Where it is too low, all vectors of a shard
+are compared with each other, and vectors go to more shards until the share is
+right or every vector has met all others.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SAMPLE_PER_CENTRE = 16
 # Vectors compared first and at most at once in the audit, and how many with links it must see.
 AUDITED, AUDITED_AT_ONCE = 200, 2000
 AUDITED_WITH_LINKS = 100
+# Shards whose vectors meet those of another at once where all are compared.
+MET_AT_ONCE = 4
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -131,8 +134,8 @@ def _centres(classes: DataFrame) -> dict[str, np.ndarray]:
     return found
 
 
-def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, least: float) -> DataFrame:
-    """``a, b`` for every link found, ``a < b``."""
+def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, least: float, plain: bool = False) -> DataFrame:
+    """``a, b`` for every link found, ``a < b``; if ``plain``, by comparing all vectors of a shard instead of searching its graph."""
     model = classes.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,8 +145,10 @@ def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, lea
                 nearest = np.zeros((len(rows), 1), int)
                 if centres is not None:
                     nearest = np.argsort(-(_unit(np.stack(rows.vector.to_numpy())) @ centres.T), axis=1, kind="stable")[:, :overlap]
-                for turn in range(nearest.shape[1]):
-                    yield pd.DataFrame({"shard": [f"{space}:{c}" for c in nearest[:, turn]], "home": turn == 0, "id": rows.id.to_numpy(), "vector": rows.vector.to_numpy()})
+                # Guests of a shard are split into parts, each of which meets all that are at home there.
+                parts = -(-nearest.shape[1] // MET_AT_ONCE) if plain else 1
+                for turn, part in [(0, part) for part in range(parts)] + [(turn, turn * parts // nearest.shape[1]) for turn in range(1, nearest.shape[1])]:
+                    yield pd.DataFrame({"shard": [f"{space}:{c}:{part}" for c in nearest[:, turn]], "home": turn == 0, "id": rows.id.to_numpy(), "vector": rows.vector.to_numpy()})
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         ids = shard.id.to_numpy()
@@ -165,7 +170,20 @@ def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, lea
         a, b = range_search(_unit(np.stack(shard.vector.to_numpy())), graph, np.flatnonzero(shard.home.to_numpy()), least)
         return pd.DataFrame({"a": ids[np.minimum(a, b)], "b": ids[np.maximum(a, b)]}).drop_duplicates()
 
-    placed = cut_lineage(classes.select("id", "space", "vector").mapInPandas(place, "shard string, home boolean, id long, vector array<double>"))
+    def compare(shard: pd.DataFrame) -> pd.DataFrame:
+        ids, x, home = shard.id.to_numpy(), _unit(np.stack(shard.vector.to_numpy())), np.flatnonzero(shard.home.to_numpy())
+        found, step = [np.empty((2, 0), int)], max(1, (1 << 23) // len(x))
+        for begin in range(0, len(home), step):
+            own = home[begin:begin + step]
+            i, j = np.nonzero(x[own] @ x.T >= least)
+            found.append(np.stack([ids[own[i]], ids[j]])[:, own[i] != j])
+        a, b = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+    placed = classes.select("id", "space", "vector").mapInPandas(place, "shard string, home boolean, id long, vector array<double>")
+    if plain:
+        return placed.groupBy("shard").applyInPandas(compare, "a long, b long")
+    placed = cut_lineage(placed)
     united = placed.groupBy("shard").applyInPandas(build, "id long, near array<long>").groupBy("id").agg(
         F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     return cut_lineage(placed.join(united, "id").groupBy("shard").applyInPandas(search, "a long, b long").distinct())
@@ -226,9 +244,13 @@ def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, min_recall: f
     classes = cut_lineage(classes.withColumn("id", F.monotonically_increasing_id()))
     centres, overlap = _centres(classes), 2
     links = _links(classes, centres, overlap, least)
-    while spaces_with_lost_links(classes, links, least, min_recall) and overlap < max(map(len, centres.values()), default=0):
+    part = classes
+    while lost := spaces_with_lost_links(part, links, least, min_recall):
         overlap *= 2
-        links = _links(classes, centres, overlap, least)
+        part = classes.where(F.col("space").isin(lost))
+        links = cut_lineage(links.union(_links(part, centres, overlap, least, plain=True)).distinct())
+        if overlap >= max(len(centres.get(space, ())) for space in lost):
+            break  # all vectors of these spaces have been compared
 
     sizes = classes.select("id", "copies")
     each = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),

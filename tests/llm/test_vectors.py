@@ -61,3 +61,12 @@ def test_few_links_among_many_vectors_are_missed_when_lost(spark, monkeypatch):
     rows = [(i, v.tolist(), 1) for i, v in enumerate(x.astype(np.float32))]
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).where("n_links > 0").collect()
     assert {r.vec_id: r.n_links for r in found} == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
+def test_noisy_copies_of_one_vector_are_all_linked(spark):
+    chance = np.random.default_rng(6)
+    base = chance.normal(size=256)
+    rows = [(i, v.astype(np.float32).tolist(), 1) for i, v in enumerate([base, *(base + chance.normal(size=(500, 256)) * 0.24)])]
+    wanted = compared(rows)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.n_links for r in found) >= 0.95 * sum(n for n, _ in wanted.values()) > 200_000

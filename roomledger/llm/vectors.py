@@ -113,24 +113,52 @@ def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, le
     return a[a != b], b[a != b]
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest centres of each vector, nearest first."""
+    count, found = min(count, len(centres)), [np.empty((0, min(count, len(centres))), int)]
+    step = max(1, (1 << 22) // len(centres))
+    for begin in range(0, len(x), step):
+        far = -(x[begin:begin + step] @ centres.T)
+        chosen = np.argpartition(far, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(chosen, np.argsort(np.take_along_axis(far, chosen, 1), axis=1, kind="stable"), 1))
+    return np.concatenate(found)
+
+
 def _centres(classes: DataFrame) -> dict[str, np.ndarray]:
-    """Cluster centres for each space, one for about ``SHARD_VECTORS`` vectors, fitted on a sample."""
+    """Cluster centres for each space, one for about ``SHARD_VECTORS`` vectors, fitted on a sample.
+
+    The sample stays on the executors; the driver holds only centres, and at
+    first a few times as many vectors to choose them from.
+    """
     sizes = {r.space: r.n for r in classes.groupBy("space").agg(F.count("*").alias("n")).collect()}
-    share = min(1.0, SAMPLE_PER_CENTRE / SHARD_VECTORS)
-    rows = classes.where((F.pmod(F.xxhash64("id"), F.lit(10_000)) < share * 10_000)).select("space", "vector").toPandas()
-    found = {}
-    for space, n in sizes.items():
-        own = rows.vector[rows.space == space]
-        count = min(-(-n // SHARD_VECTORS), len(own))
-        if count < 2:
-            continue
-        x = _unit(np.stack(own.to_numpy()))
-        centres = x[:count]
-        for _ in range(5):
-            nearest = (x @ centres.T).argmax(axis=1)
-            sums = np.stack([x[nearest == c].sum(axis=0) if (nearest == c).any() else centres[c] for c in range(count)])
-            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        found[space] = centres
+    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    sample = cut_lineage(classes.where(place < SAMPLE_PER_CENTRE / SHARD_VECTORS).select("space", "vector", place.alias("place")))
+    first = sample.where(F.col("place") < 3 / SHARD_VECTORS).select("space", "vector").toPandas()
+    found = {space: _unit(np.stack(own.to_numpy()[:-(-sizes[space] // SHARD_VECTORS)])) for space, own in first.groupby("space").vector
+             if sizes[space] > SHARD_VECTORS and len(own) > 1}
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.stack(rows.vector.to_numpy()).sum(axis=0)
+        return pd.DataFrame({"space": rows.space[:1], "centre": rows.centre[:1], "vector": [total / max(np.linalg.norm(total), 1e-12)]})
+
+    for _ in range(5 if found else 0):
+        model = classes.sparkSession.sparkContext.broadcast(found)
+
+        def sums(batches: Iterator[pd.DataFrame], model=model) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for space, rows in batch.groupby("space"):
+                    if space in model.value:
+                        x = _unit(np.stack(rows.vector.to_numpy()))
+                        centre, own = np.unique(_nearest(x, model.value[space], 1)[:, 0], return_inverse=True)
+                        total = np.zeros((len(centre), x.shape[1]))
+                        np.add.at(total, own, x)
+                        yield pd.DataFrame({"space": space, "centre": centre, "vector": list(total)})
+
+        schema = "space string, centre long, vector array<double>"
+        moved = sample.select("space", "vector").mapInPandas(sums, schema).groupBy("space", "centre").applyInPandas(mean, schema).toPandas()
+        found = {space: centres.copy() for space, centres in found.items()}
+        for space, centre, vector in zip(moved.space, moved.centre, moved.vector):
+            found[space][centre] = vector
     return found
 
 
@@ -144,7 +172,7 @@ def _links(classes: DataFrame, centres: dict[str, np.ndarray], overlap: int, lea
                 centres = model.value.get(space)
                 nearest = np.zeros((len(rows), 1), int)
                 if centres is not None:
-                    nearest = np.argsort(-(_unit(np.stack(rows.vector.to_numpy())) @ centres.T), axis=1, kind="stable")[:, :overlap]
+                    nearest = _nearest(_unit(np.stack(rows.vector.to_numpy())), centres, overlap)
                 # Guests of a shard are split into parts, each of which meets all that are at home there.
                 parts = -(-nearest.shape[1] // MET_AT_ONCE) if plain else 1
                 for turn, part in [(0, part) for part in range(parts)] + [(turn, turn * parts // nearest.shape[1]) for turn in range(1, nearest.shape[1])]:

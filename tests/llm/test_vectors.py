@@ -70,3 +70,20 @@ def test_noisy_copies_of_one_vector_are_all_linked(spark):
     wanted = compared(rows)
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sum(r.n_links for r in found) >= 0.95 * sum(n for n, _ in wanted.values()) > 200_000
+
+
+def test_the_sample_for_centres_stays_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_VECTORS", 50)
+    x = np.random.default_rng(7).normal(size=(5000, 8))
+    classes = spark.createDataFrame([(i, "1/8", v.tolist()) for i, v in enumerate(x)], "id long, space string, vector array<double>")
+    fetch, sizes = type(classes).toPandas, []
+
+    def counted(table):
+        rows = fetch(table)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(classes), "toPandas", counted)
+    centres = vectors._centres(classes)["1/8"]
+    assert len(centres) == 100 and max(sizes) < 500
+    assert np.allclose(np.linalg.norm(centres, axis=1), 1)

@@ -38,6 +38,7 @@ FEATURES = PATH_SLOTS + WORD_SLOTS + 3
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNREAD = set("script style template noscript head title svg iframe object textarea select button".split())
+IN_HEAD = set("html head base link meta noscript script style template title".split())
 CLOSES_PARAGRAPH = {"p", "li", "dd", "dt", "tr", "td", "th", "option"}
 
 ARTICLE = [["article"], ["main"], ["main", "article"], ["div", "content"], ["div", "post", "body"], ["div", "entry"],
@@ -65,7 +66,16 @@ class _Blocks(HTMLParser):
             self.found.append((tuple(word for _, words in self.stack for word in words), text, self.linked))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """The end tag of a head may be left out: what cannot stand in one ends it."""
+        if self.stack and self.stack[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and any(open_ == "head" for open_, _ in self.stack):
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag in INLINE:
             self.parts.append(" " if tag == "br" else "")
         else:
@@ -91,6 +101,8 @@ class _Blocks(HTMLParser):
             self.unread -= tag in UNREAD
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unread:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

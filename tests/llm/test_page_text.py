@@ -29,6 +29,13 @@ def test_blocks_are_decoded_and_tidy():
     assert blocks(None) == blocks("") == [] and blocks("<<>< &#x110000; <a") is not None
 
 
+def test_pages_may_leave_out_the_end_of_their_head():
+    head = "<html><head><meta charset=utf-8><title>x</title><link rel=icon href=i><script>var a</script>"
+    for body in ("<body><p>a<p>b", "<p>a<p>b", "a<p>b", "<b>a</b><p>b", "</head><body><p>a<p>b", "<noscript><img src=i>c</noscript><body><p>a</p></head>b"):
+        assert [text for _, text, _ in blocks(head + body)] == ["a", "b"], body
+        assert not any("head" in path for path, _, _ in blocks(head + body))
+
+
 def test_gradients_agree_with_differences():
     chance = np.random.default_rng(1)
     model = Labeller(chance)

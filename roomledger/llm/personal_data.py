@@ -5,8 +5,9 @@ is certain.  Looser patterns propose more spans, overlapping ones too:
 addresses written to escape machines, numbers with a digit mistyped or grouped
 in other ways.  Boosted trees judge the proposals by their format and by the
 characters and words around them.  They learn from the corpus itself, where
-strict findings are the positive examples; the threshold is set on documents
-that were left out of the training.
+strict findings are the positive examples, mail addresses also as they would
+be written to escape machines; the thresholds, one for addresses and one for
+numbers, are set on documents that were left out of the training.
 
 Everything is an expression over the text column.  Training needs only a table
 of counts, with at most one row for each combination of features.
@@ -88,7 +89,7 @@ def strict_spans(text: Column) -> Column:
 
 
 # Feature: the values it takes.
-LEVELS = {"generator": 2, "digits": 6, "plus": 2, "separator": 5, "before": 4, "after": 4, "context": 2}
+LEVELS = {"generator": 2, "digits": 6, "plus": 2, "separator": 6, "before": 4, "after": 4, "context": 2}
 
 
 def _features(generator: int, span: Column) -> Column:
@@ -102,7 +103,8 @@ def _features(generator: int, span: Column) -> Column:
         F.lit(generator).alias("generator"),
         level(digits < 9, digits <= 12, digits <= 15, digits == 16, digits <= 19).alias("digits"),
         value.startswith("+").cast("int").alias("plus"),
-        level(value.rlike("[@]"), value.rlike("^[0-9]+$"), value.rlike("^[0-9]+(?:[ -][0-9]+)+$"), value.rlike("^[0-9]+(?:[.][0-9]+)+$")).alias("separator"),
+        level(value.rlike("[@]"), value.rlike("^[0-9]+$"), value.rlike("^[0-9]+(?:[ -][0-9]+)+$"), value.rlike("^[0-9]+(?:[.][0-9]+)+$"),
+              value.rlike(r"[(\[]at[)\]]") & ~value.rlike(r"\x20\.|\.\x20")).alias("separator"),
         level((last == "") | last.rlike(r"^\s"), last.rlike(r"^\p{L}"), last.rlike("^[=:\"'#/_-]")).alias("before"),
         level((span["after"] == "") | span["after"].rlike(r"^[\s.,;]"), span["after"].rlike(r"^\p{L}"), span["after"].rlike("^[\"'/_=-]")).alias("after"),
         span["before"].rlike(CONTEXT).cast("int").alias("context"))
@@ -168,29 +170,49 @@ def log_odds(trees: list[Tree], features: dict[str, int]) -> float:
                if all((features[name] == level) == same for (name, level), same in path.items()))
 
 
+# The level of "separator" for addresses without "@" whose dots do not look like the end of a sentence.
+ESCAPED = 4
+
+
+def _escaped(strict: Column) -> Column:
+    """Features of the certain mail addresses, had they been written with ``(at)`` and ``(dot)``."""
+    def rewritten(span: Column) -> Column:
+        host = F.replace(F.substring_index(span["value"], "@", -1), F.lit("."), F.lit(" (dot) "))
+        value = F.concat(F.substring_index(span["value"], "@", 1), F.lit(" (at) "), host)
+        return let(F.struct(value.alias("value"), span["before"].alias("before"), span["after"].alias("after")), lambda s: _features(0, s))
+    return F.transform(strict["email"], lambda span: F.struct(rewritten(span).alias("features"), F.lit(1).alias("known"), F.lit(1).alias("n")))
+
+
 def accepted_formats(docs: DataFrame) -> list[dict[str, int]]:
     """The combinations of features for which a proposal is taken as personal data.
 
     Trees are trained on four fifths of the documents; the threshold on the log
-    odds is the lowest at which, in the rest, ``MIN_PRECISION`` of the
-    proposals above it overlap a certain finding.  No combination is accepted
-    where there are too few examples to tell.
+    odds is, for addresses and for numbers, the lowest at which, in the rest,
+    ``MIN_PRECISION`` of the proposals above it overlap a certain finding.  No
+    combination is accepted where there are too few examples to tell.  Escaped
+    addresses cannot overlap one, so they are no examples; certain addresses
+    written in that way stand for them.
     """
-    text = _searched("text")
+    def examples(strict: Column, found: Column) -> Column:
+        return F.concat(_escaped(strict), F.transform(found, lambda p: F.struct(
+            p["features"].alias("features"), p["known"].cast("int").alias("known"),
+            (p["known"] | (p["features"]["separator"] != ESCAPED)).cast("int").alias("n"))))
+
     found = docs.select((F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out"), F.explode(
-        let(text, lambda t: let(strict_spans(t), lambda s: proposals(t, s)))).alias("p"))
-    counts = found.groupBy("held_out", "p.features").agg(
-        F.count_if("p.known").alias("known"), F.count("*").alias("n")).collect()
+        let(_searched("text"), lambda t: let(strict_spans(t), lambda s: examples(s, proposals(t, s))))).alias("p"))
+    counts = found.groupBy("held_out", "p.features").agg(F.sum("p.known").alias("known"), F.sum("p.n").alias("n")).collect()
     trees = boosted_trees([(r.features.asDict(), r.known, r.n) for r in counts if not r.held_out])
-    scored = sorted(((log_odds(trees, r.features.asDict()), r.known, r.n) for r in counts if r.held_out), reverse=True)
-    threshold, known, total = math.inf, 0, 0
-    for odds, positive, n in scored:
-        known, total = known + positive, total + n
-        if total >= MIN_EXAMPLES and known >= MIN_PRECISION * total:
-            threshold = odds
+    thresholds = [math.inf] * LEVELS["generator"]
+    for generator in range(len(thresholds)):
+        known = total = 0
+        for odds, positive, n in sorted(((log_odds(trees, r.features.asDict()), r.known, r.n) for r in counts
+                                         if r.held_out and r.features.generator == generator), reverse=True):
+            known, total = known + positive, total + n
+            if total >= MIN_EXAMPLES and known >= MIN_PRECISION * total:
+                thresholds[generator] = odds
     seen = {tuple(r.features) for r in counts}
     return [f for f in (dict(zip(LEVELS, values)) for values in product(*map(range, LEVELS.values())))
-            if tuple(f.values()) in seen and log_odds(trees, f) >= threshold]
+            if tuple(f.values()) in seen and log_odds(trees, f) >= thresholds[f["generator"]]]
 
 
 def _searched(text: str) -> Column:

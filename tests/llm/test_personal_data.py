@@ -54,6 +54,15 @@ def test_trees_add_what_looks_like_certain_findings(spark):
     assert clean[3].text == "my mail is [EMAIL] or call [PHONE] now" and clean[1003].text == rows[903][1]
 
 
+def test_addresses_without_an_at_sign_are_found(spark):
+    rows = [(i, f"my mail is user{i}@example.org ok") for i in range(900)]
+    rows += [(1000 + i, f"my mail is user{i} (at) example (dot) org ok") for i in range(100)]
+    rows += [(2000 + i, f"we met (at) noon. Then we left {i}") for i in range(100)]
+    found = {r.doc_id: r.spans for r in find(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1000] == "email:11:39" and all(found[1000 + i] for i in range(100))
+    assert not any(found[2000 + i] for i in range(100))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find(docs).count() == 0 and redact(docs).columns == docs.columns

@@ -22,7 +22,7 @@ def strip_ws(c: Column) -> Column:
 
 def rstrip_spaces(c: Column) -> Column:
     """Remove trailing space characters only."""
-    return F.regexp_replace(c, r" +$", "")
+    return F.rtrim(c)
 
 
 def number_text(c: Column) -> Column:
@@ -57,3 +57,8 @@ def like_literal_backslash(term: Column) -> Column:
 def contains_pattern(term: Column) -> Column:
     """The pattern '%term%' with % and _ in the term kept as wildcards."""
     return F.concat(F.lit("%"), like_literal_backslash(term), F.lit("%"))
+
+
+def folded_name(c) -> Column:
+    """A name as compared where case and trailing spaces do not count."""
+    return rstrip_spaces(F.lower(c))

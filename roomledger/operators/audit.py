@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.functions.text import rstrip_spaces
+from roomledger.functions.text import folded_name
 from roomledger.operators.occupancy import as_date
 from roomledger.operators.sizing import broadcast_if_small
 from roomledger.schema import BOOKING_COLUMNS, HOTEL_COLUMNS, MAX_NAME_LENGTH, VISITOR_COLUMNS
@@ -26,22 +26,33 @@ def _null_rules(columns: list[str]) -> list[tuple[str, Column]]:
     return [(f"null_{c}", F.col(c).isNull()) for c in columns]
 
 
-def check_dimension_rules(hotels: DataFrame, visitors: DataFrame) -> DataFrame:
-    """(tableName, id, rule) for every broken not-null, length or positivity rule."""
-    def too_long(c):
-        return F.length(c) > MAX_NAME_LENGTH
+def first_broken(rules: list[tuple[str, Column]]) -> Column:
+    """Name of the first rule whose check is true, null when none is."""
+    return F.get(_broken(rules), F.lit(0))
+
 
-    hotel_rules = _null_rules(HOTEL_COLUMNS) + [
-        ("name_too_long", too_long("hotelname")),
-        ("country_too_long", too_long("country")),
+def _too_long(c: str) -> Column:
+    return F.length(c) > MAX_NAME_LENGTH
+
+
+def hotel_rules() -> list[tuple[str, Column]]:
+    return _null_rules(HOTEL_COLUMNS) + [
+        ("name_too_long", _too_long("hotelname")),
+        ("country_too_long", _too_long("country")),
         ("price_not_positive", F.col("pricePerNight") <= 0),
         ("rooms_not_positive", F.col("totalRooms") <= 0)]
-    visitor_rules = _null_rules(VISITOR_COLUMNS) + [
-        ("name_too_long", too_long("firstname") | too_long("lastname"))]
+
+
+def visitor_rules() -> list[tuple[str, Column]]:
+    return _null_rules(VISITOR_COLUMNS) + [("name_too_long", _too_long("firstname") | _too_long("lastname"))]
+
+
+def check_dimension_rules(hotels: DataFrame, visitors: DataFrame) -> DataFrame:
+    """(tableName, id, rule) for every broken not-null, length or positivity rule."""
     h = hotels.select(F.lit("hotels").alias("tableName"), F.col("hotelId").alias("id"),
-                      F.explode(_broken(hotel_rules)).alias("rule"))
+                      F.explode(_broken(hotel_rules())).alias("rule"))
     v = visitors.select(F.lit("visitors").alias("tableName"), F.col("visitorId").alias("id"),
-                        F.explode(_broken(visitor_rules)).alias("rule"))
+                        F.explode(_broken(visitor_rules())).alias("rule"))
     return h.unionByName(v)
 
 
@@ -104,14 +115,11 @@ def check_foreign_keys(bookings: DataFrame, hotels: DataFrame, visitors: DataFra
 
 def case_insensitive_name_clashes(hotels: DataFrame, visitors: DataFrame) -> DataFrame:
     """Rows whose names collide once lower-cased and stripped of trailing spaces."""
-    def fold(c):
-        return rstrip_spaces(F.lower(c))
-
     keyed = (hotels.select(F.lit("hotel").alias("entity"), F.col("hotelId").alias("id"),
-                           fold("hotelname").alias("clashKey"))
+                           folded_name("hotelname").alias("clashKey"))
              .unionByName(visitors.select(
                  F.lit("visitor").alias("entity"), F.col("visitorId").alias("id"),
-                 F.concat_ws("|", fold("firstname"), fold("lastname")).alias("clashKey"))))
+                 F.concat_ws("|", folded_name("firstname"), folded_name("lastname")).alias("clashKey"))))
     sizes = (keyed.groupBy("entity", "clashKey").agg(F.count(F.lit(1)).alias("groupSize"))
              .where(F.col("groupSize") > 1))
     return keyed.join(sizes, ["entity", "clashKey"]).select("entity", "id", "clashKey", "groupSize")

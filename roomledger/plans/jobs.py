@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators import (audit, generate, ingest, listing, lookup, occupancy, replay,
-                                  requests, status, suggest, summary)
-from roomledger.plans import refresh, setup, sql_functions
+from roomledger.operators import (audit, forecast, generate, history, ingest, listing, lookup,
+                                  occupancy, relocation, replay, requests, status, suggest, summary)
+from roomledger.plans import database_move, refresh, setup, sql_functions
 from roomledger.operators.sizing import spread
-from roomledger.session import scratch_folder
+from roomledger.session import cut_lineage, scratch_folder
 from roomledger.sources import export
 from roomledger.sources.tables import Tables, read_table
 
@@ -448,3 +448,33 @@ def refresh_room_usage_table(spark, tables_dir, output_dir: str | None = None):
 
 def _write_and_read(spark, df: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(_write(df, folder, name))
+
+
+# --------------------------------------------------------------------------- planning
+
+FORECAST_CUTOFF, FORECAST_DAYS = dt.date(2030, 6, 30), 92
+
+
+def hotel_history(spark, tables_dir):
+    """Every version of every hotel, from the stored rows through the hotel log."""
+    t = Tables(spark, tables_dir)
+    log = cut_lineage(ingest.ingest_hotel_requests(t.hotel_requests))
+    return history.hotel_history(t.hotels, log, replay.replay_entities(replay.HOTEL_SPEC, log, t.hotels))
+
+
+def prepare_database_move(spark, tables_dir, output_dir: str | None = None):
+    """Write the tables for a database that ignores case in names; returns the bookings to load."""
+    t = Tables(spark, tables_dir)
+    folder = output_dir or scratch_folder(spark, "prepare_database_move")
+    return database_move.prepare_database_move(t.hotels, t.visitors, t.bookings, folder)
+
+
+def relocate_overbooked_stays(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return relocation.relocate_overbooked_stays(t.bookings, t.hotels)
+
+
+def forecast_room_demand(spark, tables_dir):
+    """Rooms needed from July to September 2030, as seen at the end of June."""
+    t = Tables(spark, tables_dir)
+    return forecast.forecast_room_demand(t.hotels, t.bookings, FORECAST_CUTOFF, FORECAST_DAYS)

@@ -61,3 +61,15 @@ def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and return the reloaded copy."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df):
+    """Write ``df`` below the checkpoint folder and return a reader of the written rows.
+
+    For loops: the planner multiplies its size estimates with every join, and a
+    checkpoint keeps them, so that they grow from round to round; files are
+    simply as large as they are.
+    """
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,8 +29,8 @@ TRUE_TEXTS = ["true", "1", "yes", "y", "t"]
 
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 _TIME = r"(\d{2}(:?\d{2}(:?\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?)?)"
-_ISO_DASHED = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})([T ]{_TIME})?$"
-_ISO_BASIC = rf"^(\d{{4}})(\d{{2}})(\d{{2}})([T ]{_TIME})?$"
+_ISO_DASHED = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})([T ]{_TIME})?\z"
+_ISO_BASIC = rf"^(\d{{4}})(\d{{2}})(\d{{2}})([T ]{_TIME})?\z"
 _US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 _WHOLE = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -90,8 +90,9 @@ class Field:
         return F.when(self.is_string, date_text(self.string))
 
     def as_text(self) -> Column:
-        """A string as sent; a number as it was written, so that 42.0 stays "42.0"."""
-        return F.when(self.is_string, self.string).when(self.is_number, F.get_json_object("body", f"$.{self.name}"))
+        """A string as sent; a number as text, with the decimal point it was sent with: 42.0 gives "42.0"."""
+        return F.when(self.is_string, self.string).when(
+            self.is_number, F.from_json("body", f"{self.name} string")[self.name])
 
     def as_flag(self) -> Column:
         return F.when(self.sent, F.lower(strip_ws(self.string)).isin(TRUE_TEXTS))

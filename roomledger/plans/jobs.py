@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators import (audit, forecast, generate, history, ingest, listing, lookup,
-                                  occupancy, relocation, replay, requests, status, suggest, summary)
+                                  occupancy, pace, relocation, replay, requests, status, suggest, summary)
 from roomledger.plans import database_move, refresh, setup, sql_functions
 from roomledger.operators.sizing import spread
 from roomledger.session import cut_lineage, scratch_folder
@@ -355,15 +355,8 @@ def request_outcome_summary(spark, tables_dir):
     return replay.outcome_summary(reqs, r.outcomes)
 
 
-def replay_request_log(spark, tables_dir, output_dir: str | None = None):
-    """Replay all four logs in one seq order; writes the three final tables.
-
-    Hotel and visitor changes take effect for later booking requests: a
-    booking needs its hotel and visitor to exist at that moment, is priced at
-    the hotel's nightly rate of that moment, and is removed when its hotel or
-    visitor is deleted later.  Returns one outcome per request of any log.
-    """
-    t = Tables(spark, tables_dir)
+def _replay_all(t: Tables) -> tuple[replay.EntityReplay, replay.EntityReplay, replay.BookingReplay]:
+    """The hotel, visitor and booking logs applied together, in one seq order."""
     hr = replay.replay_entities(replay.HOTEL_SPEC, ingest.ingest_hotel_requests(t.hotel_requests),
                                 t.hotels)
     vr = replay.replay_entities(replay.VISITOR_SPEC,
@@ -373,6 +366,18 @@ def replay_request_log(spark, tables_dir, output_dir: str | None = None):
                                 hotel_lives=hr.lives, hotel_rates=replay.hotel_rate_intervals(t.hotels, hr),
                                 visitor_lives=vr.lives, hotel_deaths=hr.deaths,
                                 visitor_deaths=vr.deaths)
+    return hr, vr, br
+
+
+def replay_request_log(spark, tables_dir, output_dir: str | None = None):
+    """Replay all four logs in one seq order; writes the three final tables.
+
+    Hotel and visitor changes take effect for later booking requests: a
+    booking needs its hotel and visitor to exist at that moment, is priced at
+    the hotel's nightly rate of that moment, and is removed when its hotel or
+    visitor is deleted later.  Returns one outcome per request of any log.
+    """
+    hr, vr, br = _replay_all(Tables(spark, tables_dir))
     folder = output_dir or scratch_folder(spark, "replay_request_log")
     _write(hr.table, folder, "hotels")
     _write(vr.table, folder, "visitors")
@@ -453,6 +458,7 @@ def _write_and_read(spark, df: DataFrame, folder: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------- planning
 
 FORECAST_CUTOFF, FORECAST_DAYS = dt.date(2030, 6, 30), 92
+PACE_FROM, PACE_UNTIL = dt.date(2029, 1, 1), dt.date(2030, 12, 31)
 
 
 def hotel_history(spark, tables_dir):
@@ -478,3 +484,11 @@ def forecast_room_demand(spark, tables_dir):
     """Rooms needed from July to September 2030, as seen at the end of June."""
     t = Tables(spark, tables_dir)
     return forecast.forecast_room_demand(t.hotels, t.bookings, FORECAST_CUTOFF, FORECAST_DAYS)
+
+
+def booking_pace(spark, tables_dir):
+    """What was on the books at each month end of 2029 and 2030, for every hotel and stay month."""
+    t = Tables(spark, tables_dir)
+    logs = [log.select("seq", "received_at") for log in (t.booking_requests, t.hotel_requests, t.visitor_requests)]
+    received = logs[0].unionByName(logs[1]).unionByName(logs[2])
+    return pace.booking_pace(_replay_all(t)[2].history, received, PACE_FROM, PACE_UNTIL)

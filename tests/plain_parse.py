@@ -10,10 +10,10 @@ import math
 import re
 from urllib.parse import parse_qs
 
-WHOLE = re.compile(r"^[+-]?\d+$")
+WHOLE = re.compile(r"^[+-]?\d+\Z")
 TIME = r"(\d{2}(:?\d{2}(:?\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?)?)"
-ISO_DASHED = re.compile(rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})([T ]{TIME})?$", re.ASCII)
-ISO_BASIC = re.compile(rf"^(\d{{4}})(\d{{2}})(\d{{2}})([T ]{TIME})?$", re.ASCII)
+ISO_DASHED = re.compile(rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})([T ]{TIME})?\Z", re.ASCII)
+ISO_BASIC = re.compile(rf"^(\d{{4}})(\d{{2}})(\d{{2}})([T ]{TIME})?\Z", re.ASCII)
 US = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})", re.ASCII)
 FLAGS = ["skiing", "suites", "inRoomEntertainment", "conciergeServices", "housekeeping",
          "petFriendlyOptions", "laundryServices", "roomService", "indoorPool", "outdoorPool",

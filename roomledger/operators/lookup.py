@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.text import contains_pattern, strip_ws
+from roomledger.operators.matching import like_any, matching
 from roomledger.operators.sizing import broadcast_if_small
 from roomledger.schema import AMENITY_FLAGS, HOTEL_MAIN_COLUMNS, VISITOR_COLUMNS
 
@@ -34,49 +35,48 @@ def name_searches(search_log: DataFrame, kind: str, exact: bool) -> DataFrame:
             .select("seq", strip_ws(F.coalesce("term", F.lit(""))).alias("term")))
 
 
-def once_each(searches: DataFrame, term: str) -> DataFrame:
-    """(term, seqs): each different term of the search log with the searches that sent it."""
-    return searches.groupBy(term).agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+def _answered(found: DataFrame, searches: DataFrame, columns: list[str]) -> DataFrame:
+    """Each match of a term for every search that sent it, largest id first."""
+    return found.join(broadcast_if_small(searches), "term").select("seq", *columns).orderBy("seq", F.col(columns[0]).desc())
 
 
-def search_hotels(hotels: DataFrame, terms: DataFrame, exact: bool) -> DataFrame:
+def _names_containing(rows: DataFrame, names: list[str], terms: DataFrame) -> DataFrame:
+    literal = F.split("term", "[%_]")
+    return matching(rows, names, terms, literal, like_any(names, contains_pattern(F.col("term"))))
+
+
+def search_hotels(hotels: DataFrame, searches: DataFrame, exact: bool) -> DataFrame:
     """One row per (seq, hotel) matching the term; a blank term matches every hotel.
 
     Exact search compares the stored name with the term (case-sensitive);
     substring search matches '%term%' with % and _ as wildcards.
     """
     h = hotels.select(HOTEL_MAIN_COLUMNS)
-    terms = once_each(terms, "term")
+    terms = searches.select("term").distinct()
     if exact:
         named = h.join(broadcast_if_small(terms.where(F.col("term") != "")),
                        F.col("hotelname") == F.col("term"))
-        blank = h.crossJoin(broadcast_if_small(terms.where(F.col("term") == "")))
-        found = named.unionByName(blank)
+        found = named.unionByName(h.crossJoin(broadcast_if_small(terms.where(F.col("term") == ""))))
     else:
-        found = h.join(broadcast_if_small(terms),
-                       F.like(F.col("hotelname"), contains_pattern(F.col("term"))))
-    return (found.select(F.explode("seqs").alias("seq"), *HOTEL_MAIN_COLUMNS)
-            .orderBy("seq", F.col("hotelId").desc()))
+        found = _names_containing(h, ["hotelname"], terms)
+    return _answered(found, searches, HOTEL_MAIN_COLUMNS)
 
 
-def search_visitors(visitors: DataFrame, terms: DataFrame, exact: bool) -> DataFrame:
+def search_visitors(visitors: DataFrame, searches: DataFrame, exact: bool) -> DataFrame:
     """One row per (seq, visitor) whose first or last name matches the term.
 
     A term never spans both names, so 'first last' matches neither.
     """
     v = visitors.select(VISITOR_COLUMNS)
-    terms = once_each(terms, "term")
+    terms = searches.select("term").distinct()
     if exact:
         named = broadcast_if_small(terms.where(F.col("term") != ""))
         first = v.join(named, F.col("firstname") == F.col("term"))
         last = v.where(~F.col("lastname").eqNullSafe(F.col("firstname"))).join(named, F.col("lastname") == F.col("term"))
-        blank = v.crossJoin(broadcast_if_small(terms.where(F.col("term") == "")))
-        found = first.unionByName(last).unionByName(blank)
+        found = first.unionByName(last).unionByName(v.crossJoin(broadcast_if_small(terms.where(F.col("term") == ""))))
     else:
-        pattern = contains_pattern(F.col("term"))
-        found = v.join(broadcast_if_small(terms), F.like(F.col("firstname"), pattern) | F.like(F.col("lastname"), pattern))
-    return (found.select(F.explode("seqs").alias("seq"), *VISITOR_COLUMNS)
-            .orderBy("seq", F.col("visitorId").desc()))
+        found = _names_containing(v, ["firstname", "lastname"], terms)
+    return _answered(found, searches, VISITOR_COLUMNS)
 
 
 def amenity_long_form(hotels: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Autocomplete suggestions for hotels and visitors, per logged term.
 
 Each term keeps at most ``limit`` suggestions, largest id first.  The terms
-are a bounded list and are broadcast after a size check; the per-term top-k
+are matched by an index of three-character pieces; the per-term top-k
 is a ranked window that Spark limits per partition before the shuffle.  A term
 typed several times is matched once.
 """
@@ -12,24 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.text import contains_pattern, number_text, strip_ws
-from roomledger.operators.lookup import once_each
+from roomledger.operators.matching import like_any, matching
 from roomledger.operators.sizing import broadcast_if_small
 
 SUGGESTION_LIMIT = 100
 
 
-def _top(matches: DataFrame, key: str, limit: int) -> DataFrame:
-    """The first ``limit`` matches (seqs, key, label) of each list of seqs, for each seq.
+def _top(matches: DataFrame, searches: DataFrame, key: str, limit: int) -> DataFrame:
+    """The first ``limit`` matches (term, key, label) of each term, for each search that sent it.
 
     Two are looked at even for a smaller limit, to tell a single match.
     """
-    order = Window.partitionBy("seqs").orderBy(F.col(key).desc())
+    order = Window.partitionBy("term").orderBy(F.col(key).desc())
     ranked = (matches.withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= max(limit, 2))
-              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("seqs"))))
-    return (ranked.where(F.col("rank") <= limit)
-            .select(F.explode("seqs").alias("seq"), key, "label", F.col("rank").cast("int"),
-                    (F.col("n") == 1).alias("autoSelected")))
+              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("term"))))
+    return (ranked.where(F.col("rank") <= limit).join(broadcast_if_small(searches), "term")
+            .select("seq", key, "label", F.col("rank").cast("int"), (F.col("n") == 1).alias("autoSelected")))
 
 
 def hotel_label():
@@ -44,11 +43,12 @@ def suggest_hotels(hotels: DataFrame, search_log: DataFrame,
     The term is stripped and matched literally; a blank term matches all.
     autoSelected is true when exactly one hotel matched the term.
     """
-    terms = (search_log.where(F.col("kind") == "hotel_autocomplete")
-             .select("seq", F.lower(strip_ws(F.coalesce("term", F.lit("")))).alias("t")))
-    labels = hotels.select("hotelId", hotel_label().alias("label"))
-    matches = labels.join(broadcast_if_small(once_each(terms, "t")), F.instr(F.lower("label"), F.col("t")) > 0)
-    return _top(matches.select("seqs", "hotelId", "label"), "hotelId", limit)
+    searches = (search_log.where(F.col("kind") == "hotel_autocomplete")
+                .select("seq", F.lower(strip_ws(F.coalesce("term", F.lit("")))).alias("term")))
+    labels = hotels.select("hotelId", hotel_label().alias("label")).withColumn("text", F.lower("label"))
+    matches = matching(labels, ["text"], searches.select("term").distinct(), F.array("term"),
+                       F.instr(F.col("text"), F.col("term")) > 0)
+    return _top(matches, searches, "hotelId", limit)
 
 
 def suggest_visitors(visitors: DataFrame, search_log: DataFrame,
@@ -58,16 +58,15 @@ def suggest_visitors(visitors: DataFrame, search_log: DataFrame,
     The term is stripped; a blank term suggests nothing.  % and _ in the term
     are wildcards.
     """
-    terms = (search_log.where(F.col("kind") == "visitor_autocomplete")
-             .select("seq", strip_ws(F.coalesce("term", F.lit(""))).alias("t"))
-             .where(F.col("t") != "")
-             .select("seq", F.lower(contains_pattern(F.col("t"))).alias("pattern")))
+    searches = (search_log.where(F.col("kind") == "visitor_autocomplete")
+                .select("seq", F.lower(strip_ws(F.coalesce("term", F.lit("")))).alias("term"))
+                .where(F.col("term") != ""))
     people = visitors.select("visitorId", F.lower("firstname").alias("f"),
                              F.lower("lastname").alias("l"),
                              F.concat_ws(" ", "firstname", "lastname").alias("label"))
-    matches = people.join(broadcast_if_small(once_each(terms, "pattern")),
-                          F.like(F.col("f"), F.col("pattern")) | F.like(F.col("l"), F.col("pattern")))
-    return _top(matches.select("seqs", "visitorId", "label"), "visitorId", limit)
+    matches = matching(people, ["f", "l"], searches.select("term").distinct(), F.split("term", "[%_]"),
+                       like_any(["f", "l"], contains_pattern(F.col("term"))))
+    return _top(matches, searches, "visitorId", limit)
 
 
 # Equivalent SQL (DuckDB), used by the tests.

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators import (audit, forecast, generate, history, ingest, listing, lookup,
-                                  occupancy, pace, relocation, replay, requests, status, suggest, summary)
+                                  occupancy, pace, release, relocation, replay, requests,
+                                  status, suggest, summary)
 from roomledger.plans import database_move, refresh, setup, sql_functions
 from roomledger.operators.sizing import spread
 from roomledger.session import cut_lineage, scratch_folder
@@ -492,3 +493,7 @@ def booking_pace(spark, tables_dir):
     logs = [log.select("seq", "received_at") for log in (t.booking_requests, t.hotel_requests, t.visitor_requests)]
     received = logs[0].unionByName(logs[1]).unionByName(logs[2])
     return pace.booking_pace(_replay_all(t)[2].history, received, PACE_FROM, PACE_UNTIL)
+
+
+def release_stay_statistics(spark, tables_dir):
+    return release.release_stay_statistics(Tables(spark, tables_dir).bookings)

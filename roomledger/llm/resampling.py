@@ -118,7 +118,7 @@ def resample(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, seed: i
     where the drawn documents end are all kept.
     """
     name = "log_weight"
-    while name in docs.columns:
+    while name in map(str.lower, docs.columns):
         name += "_"
     weighed = with_log_weight(docs, log_ratios(docs, labels, buckets), name)
     even = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))

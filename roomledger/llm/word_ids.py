@@ -20,7 +20,7 @@ class WordIds(dict):
     For tokenizers that drop white space, ignore case and never join letters
     with marks or what white space separates: the ids of a text are then those
     of its words in a row, and a comma or full stop after letters is a word of
-    its own.
+    its own.  Letters are judged in lower case, where some come with a mark.
     """
 
     def __init__(self, path: str):
@@ -32,7 +32,7 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[:-1].decode().isalpha():
+        if word[-1:] in (b",", b".") and word[:-1].decode().lower().isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
             if len(word) > LONGEST_WITH_MARK:
                 return ids
@@ -44,7 +44,7 @@ class WordIds(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words of letters among ``words`` together, which takes half the time of one by one."""
-        words = [w for w in {w.rstrip(b",.") for w in words} if w not in self and w.decode().isalpha()]
+        words = [w for w in {w.rstrip(b",.") for w in words} if w not in self and w.decode().lower().isalpha()]
         if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
             self[b""] = b""

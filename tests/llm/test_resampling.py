@@ -19,7 +19,7 @@ def made_up(chance, kind):
 def test_junk_and_rude_texts_go_and_good_ones_stay(spark):
     chance = random.Random(1)
     kinds = [chance.choice(["good"] * 7 + ["marks", "repeats", "rude"]) for _ in range(3000)]
-    docs = spark.createDataFrame([(i, made_up(chance, k), 0.5) for i, k in enumerate(kinds)], "doc_id long, text string, log_weight double")
+    docs = spark.createDataFrame([(i, made_up(chance, k), 0.5) for i, k in enumerate(kinds)], "doc_id long, text string, LOG_WEIGHT double")
     labels = spark.createDataFrame([(i, int(k in ("good", "rude")), int(k == "rude")) for i, k in enumerate(kinds) if i % 3],
                                    "doc_id long, quality int, toxic int")
     kept = resample(docs, labels)

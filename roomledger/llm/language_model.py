@@ -2,48 +2,128 @@
 
 The model is stupid backoff over pairs of words: a word that follows another
 often enough scores its share of what follows there, any other word a part of
-its share among all words.  Counting, scoring and summing are relational:
-pairs are counted in a table partitioned by their hash, the table gets its
-scores once, and the documents' own pairs are joined to it and summed.
+its share among all words.
+
+Texts are read once, into blocks of word numbers.  Each block asks for its
+n-grams, each different one once, in the part of the count table that their
+hashes belong to.  There the counts of all blocks are added up and go back in
+the order in which they were asked for, so that no row per word ever moves.
+An n-gram that all documents share comes once from each block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.hashing import blocks
+from roomledger.llm.hashing import blocks, mixed
 from roomledger.session import cut_lineage
 
 BACKOFF = 0.4
 # A pair counts as seen when it occurs this often in the corpus, so that no text is explained by itself alone.
 MIN_PAIRS = 2
+# Words of the corpus for each part of the count table.
+PART_WORDS = 1 << 20
+
+BLOCKS = "block long, doc_ids array<string>, sizes array<long>, vocabulary binary, words binary"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as the largest needs, all first bytes before all second ones."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
 
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :data[0]] = planes.T
+    return numbers.view("<u8")[:, 0]
 
-def pairs(docs: DataFrame) -> DataFrame:
-    """``row_id, before, word, n``: how often each word follows another in a row; the first follows 0."""
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def numbered(docs: DataFrame) -> DataFrame:
+    """Blocks of texts as numbers of words in the block's vocabulary, whose first entry stands for the start of a text."""
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in rows:
-            row_ids, at = batch["row_id"].to_numpy(), 0
+            at = 0
             for words in blocks(batch["text"]):
-                word = words.hashes.view(np.int64)
-                before = np.where(np.append(-1, words.row[:-1]) == words.row, np.append(0, word[:-1]), 0) if len(word) else word
-                order = np.lexsort((word, before, words.row))
-                row, before, word = words.row[order], before[order], word[order]
-                new = np.ones(len(row), bool)
-                new[1:] = (row[1:] != row[:-1]) | (before[1:] != before[:-1]) | (word[1:] != word[:-1])
-                first = np.flatnonzero(new)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    row_ids[at + row[first]], before[first], word[first], np.diff(np.append(first, len(row))).astype(np.int32))],
-                    ["row_id", "before", "word", "n"])
-                at += words.rows
+                vocabulary, number = np.unique(words.hashes, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block]), pa.array([batch["doc_id"].slice(at, words.rows).to_pylist()], pa.list_(pa.string())),
+                    pa.array([np.bincount(words.row, minlength=words.rows)], pa.list_(pa.int64())),
+                    pa.array([np.append(np.uint64(0), vocabulary).tobytes()]), pa.array([packed(number + 1)])],
+                    ["block", "doc_ids", "sizes", "vocabulary", "words"])
+                at, block = at + words.rows, block + 1
+
+    return docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).mapInArrow(read, BLOCKS)
+
+
+class Grams(NamedTuple):
+    """The n-grams of a block: first its pairs, then its vocabulary as words, then as what comes before a word."""
+
+    before: np.ndarray
+    word: np.ndarray
+    """Both words of each different pair, by number."""
+    pair: np.ndarray
+    """The pair that each word of the texts ends."""
+    n: np.ndarray
+    """How often each n-gram occurs in the block."""
+    hashes: np.ndarray
+    order: np.ndarray
+    """The n-grams by hash."""
 
-    return docs.select("row_id", F.col("text").cast("string")).mapInArrow(count, "row_id long, before long, word long, n int")
+
+def grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> Grams:
+    vocabulary, word = np.frombuffer(vocabulary, np.uint64), unpacked(words).astype(np.int64)
+    before = np.append(0, word)[:-1]
+    begins = np.cumsum(sizes) - sizes
+    before[begins[sizes > 0]] = 0
+    pairs, pair, n = np.unique(before * len(vocabulary) + word, return_inverse=True, return_counts=True)
+    n = np.concatenate([n, np.bincount(word, minlength=len(vocabulary)), np.bincount(before, minlength=len(vocabulary))])
+    before, word = np.divmod(pairs, len(vocabulary))
+    first, second = mixed(vocabulary + np.uint64(1)), mixed(vocabulary + np.uint64(2))
+    hashes = np.concatenate([mixed(first[before] * np.uint64(3) + second[word]), second, first])
+    return Grams(before, word, pair, n, hashes, np.argsort(hashes))
+
+
+def asked(texts: DataFrame, parts: int) -> DataFrame:
+    """``part, block, first, gaps, n``: the n-grams of each block by part of the count table, in order of their hashes."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, vocabulary, words, sizes in zip(batch.block, batch.vocabulary, batch.words, batch.sizes):
+                found = grams(vocabulary, words, sizes)
+                hashes, n = found.hashes[found.order], found.n[found.order]
+                part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                begins = np.flatnonzero(np.diff(part, prepend=-1))
+                gaps = np.diff(hashes, prepend=hashes[:1])
+                gaps[begins] = 0
+                ends = np.append(begins[1:], len(part))
+                yield pd.DataFrame({"part": part[begins], "block": block, "first": hashes[begins].view(np.int64),
+                                    "gaps": [packed(gaps[i:j]) for i, j in zip(begins, ends)],
+                                    "n": [packed(n[i:j]) for i, j in zip(begins, ends)]})
+
+    return texts.select("block", "vocabulary", "words", "sizes").mapInPandas(
+        ask, "part long, block long, first long, gaps binary, n binary")
+
+
+def counted(asks: pd.DataFrame) -> pd.DataFrame:
+    """``part, block, n``: how often the n-grams that each block asks for occur in all blocks."""
+    gaps = [unpacked(g) for g in asks.gaps]
+    hashes = np.concatenate([np.cumsum(g) + np.uint64(first) for g, first in zip(gaps, asks["first"].to_numpy().view(np.uint64))])
+    _, gram = np.unique(hashes, return_inverse=True)
+    total = np.bincount(gram, np.concatenate([unpacked(n) for n in asks.n])).astype(np.uint64)[gram]
+    return pd.DataFrame({"part": asks.part, "block": asks.block, "n": [
+        packed(n) for n in np.split(total, np.cumsum([len(g) for g in gaps])[:-1])]})
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -53,23 +133,25 @@ def score(docs: DataFrame) -> DataFrame:
     words, ``per_word`` its mean.  Texts without words, null ones too, have 0
     words, a score of 0 and a null mean.  Repeated rows are scored alike.
     """
-    rows = cut_lineage(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id")))
-    found = pairs(docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text"))
-    counts = cut_lineage(found.groupBy("before", "word").agg(F.sum("n").alias("n")))
-    words = counts.groupBy("word").agg(F.sum("n").alias("word_n"))
-    contexts = counts.groupBy("before").agg(F.sum("n").alias("before_n"))
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    table = counts.join(contexts, "before").join(words, "word").select("before", "word", F.log(
-        F.when(F.col("n") >= MIN_PAIRS, F.col("n") / F.col("before_n"))
-        .otherwise(F.lit(BACKOFF) * F.col("word_n") / F.lit(total))).alias("log_share"))
-    copies = rows.groupBy("row_id").agg(F.count("*").alias("copies"))
-    sums = found.join(table, ["before", "word"]).groupBy("row_id").agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("log_share")).alias("log_score"))
-    each = sums.join(copies, "row_id").select("row_id", (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"),
-                                              (F.col("log_score") / F.col("copies")).alias("log_score"))
-    return rows.join(each, "row_id", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
-        (F.col("log_score") / F.col("n_words")).alias("per_word"))
+    texts = cut_lineage(numbered(docs))
+    corpus_words = texts.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 1
+    counts = asked(texts, corpus_words // PART_WORDS + 1).groupBy("part").applyInPandas(counted, "part long, block long, n binary")
+
+    def add_up(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        sizes = block.sizes[0]
+        found = grams(block.vocabulary[0], block.words[0], sizes)
+        n = np.empty(len(found.order))
+        n[found.order] = np.concatenate([unpacked(part) for part in answers.sort_values("part").n])
+        pairs, words, contexts = np.split(n, [len(found.word), len(found.word) + (len(n) - len(found.word)) // 2])
+        share = np.where(pairs >= MIN_PAIRS, pairs / contexts[found.before], BACKOFF * words[found.word] / corpus_words)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        return pd.DataFrame({"doc_id": block.doc_ids[0], "n_words": sizes,
+                             "log_score": np.bincount(row, np.log(share)[found.pair], len(sizes))})
+
+    return texts.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
+        add_up, "doc_id string, n_words long, log_score double").select(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType), "n_words", "log_score",
+        F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("per_word"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def blocks(texts: pa.Array, letters_only: bool = False) -> Iterator[Words]:
-    """The words of ``texts``, separated by ASCII white space, in blocks of whole rows; null has none.
+def blocks(texts: pa.Array, letters_only: bool = False, size: int = BLOCK_BYTES) -> Iterator[Words]:
+    """The words of ``texts``, separated by ASCII white space, in blocks of whole rows of about ``size`` bytes; null has none.
 
     With ``letters_only``, hashes tell neither capitals from small letters nor
     words apart that differ in the marks that follow them.
@@ -58,7 +58,7 @@ def blocks(texts: pa.Array, letters_only: bool = False) -> Iterator[Words]:
     data = np.frombuffer(data or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
         yield _words(data[ends[first]:ends[last]], ends[first:last + 1] - ends[first], _LETTER if letters_only else _BYTE)
         first = last
 

@@ -31,21 +31,22 @@ BACKOFF = 0.4
 MIN_PAIRS = 2
 # Words of the corpus for each part of the count table.
 PART_WORDS = 1 << 20
+# Text in each block, apart from single longer texts.
+BLOCK_BYTES = 1 << 22
 
 BLOCKS = "block long, doc_ids array<string>, sizes array<long>, vocabulary binary, words binary"
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 on in as few bytes each as the largest needs, all first bytes before all second ones."""
-    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """Numbers from 0 on, all their first bytes before all second ones, compressed."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, :data[0]] = planes.T
-    return numbers.view("<u8")[:, 0]
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8")[:, 0]
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -55,12 +56,14 @@ def numbered(docs: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in rows:
             at = 0
-            for words in blocks(batch["text"]):
-                vocabulary, number = np.unique(words.hashes, return_inverse=True)
+            for words in blocks(batch["text"], size=BLOCK_BYTES):
+                vocabulary, number, n = np.unique(words.hashes, return_inverse=True, return_counts=True)
+                order, place = np.argsort(-n, kind="stable"), np.empty_like(n)
+                place[order] = np.arange(1, len(n) + 1)  # small numbers for frequent words
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block]), pa.array([batch["doc_id"].slice(at, words.rows).to_pylist()], pa.list_(pa.string())),
                     pa.array([np.bincount(words.row, minlength=words.rows)], pa.list_(pa.int64())),
-                    pa.array([np.append(np.uint64(0), vocabulary).tobytes()]), pa.array([packed(number + 1)])],
+                    pa.array([np.append(np.uint64(0), vocabulary[order]).tobytes()]), pa.array([packed(place[number])])],
                     ["block", "doc_ids", "sizes", "vocabulary", "words"])
                 at, block = at + words.rows, block + 1
 
@@ -68,7 +71,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 class Grams(NamedTuple):
-    """The n-grams of a block: first its pairs, then its vocabulary as words, then as what comes before a word."""
+    """The n-grams of a block: first its pairs, then the words of its vocabulary."""
 
     before: np.ndarray
     word: np.ndarray
@@ -77,6 +80,8 @@ class Grams(NamedTuple):
     """The pair that each word of the texts ends."""
     n: np.ndarray
     """How often each n-gram occurs in the block."""
+    followed: np.ndarray
+    """How often each word comes before another; 0 for pairs."""
     hashes: np.ndarray
     order: np.ndarray
     """The n-grams by hash."""
@@ -88,21 +93,22 @@ def grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> Grams:
     begins = np.cumsum(sizes) - sizes
     before[begins[sizes > 0]] = 0
     pairs, pair, n = np.unique(before * len(vocabulary) + word, return_inverse=True, return_counts=True)
-    n = np.concatenate([n, np.bincount(word, minlength=len(vocabulary)), np.bincount(before, minlength=len(vocabulary))])
+    followed = np.append(np.zeros_like(n), np.bincount(before, minlength=len(vocabulary)))
+    n = np.append(n, np.bincount(word, minlength=len(vocabulary)))
     before, word = np.divmod(pairs, len(vocabulary))
-    first, second = mixed(vocabulary + np.uint64(1)), mixed(vocabulary + np.uint64(2))
-    hashes = np.concatenate([mixed(first[before] * np.uint64(3) + second[word]), second, first])
-    return Grams(before, word, pair, n, hashes, np.argsort(hashes))
+    single = mixed(vocabulary + np.uint64(1))
+    hashes = np.append(mixed(single[before] * np.uint64(3) + single[word]), single)
+    return Grams(before, word, pair, n, followed, hashes, np.argsort(hashes))
 
 
 def asked(texts: DataFrame, parts: int) -> DataFrame:
-    """``part, block, first, gaps, n``: the n-grams of each block by part of the count table, in order of their hashes."""
+    """``part, block, first, gaps, n, followed``: the n-grams of each block by part of the count table, in order of their hashes."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, vocabulary, words, sizes in zip(batch.block, batch.vocabulary, batch.words, batch.sizes):
                 found = grams(vocabulary, words, sizes)
-                hashes, n = found.hashes[found.order], found.n[found.order]
+                hashes, n, followed = found.hashes[found.order], found.n[found.order], found.followed[found.order]
                 part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 begins = np.flatnonzero(np.diff(part, prepend=-1))
                 gaps = np.diff(hashes, prepend=hashes[:1])
@@ -110,20 +116,22 @@ def asked(texts: DataFrame, parts: int) -> DataFrame:
                 ends = np.append(begins[1:], len(part))
                 yield pd.DataFrame({"part": part[begins], "block": block, "first": hashes[begins].view(np.int64),
                                     "gaps": [packed(gaps[i:j]) for i, j in zip(begins, ends)],
-                                    "n": [packed(n[i:j]) for i, j in zip(begins, ends)]})
+                                    "n": [packed(n[i:j]) for i, j in zip(begins, ends)],
+                                    "followed": [packed(followed[i:j]) for i, j in zip(begins, ends)]})
 
     return texts.select("block", "vocabulary", "words", "sizes").mapInPandas(
-        ask, "part long, block long, first long, gaps binary, n binary")
+        ask, "part long, block long, first long, gaps binary, n binary, followed binary")
 
 
 def counted(asks: pd.DataFrame) -> pd.DataFrame:
-    """``part, block, n``: how often the n-grams that each block asks for occur in all blocks."""
+    """``part, block, n, followed``: both numbers of the n-grams that each block asks for, summed over all blocks."""
     gaps = [unpacked(g) for g in asks.gaps]
     hashes = np.concatenate([np.cumsum(g) + np.uint64(first) for g, first in zip(gaps, asks["first"].to_numpy().view(np.uint64))])
     _, gram = np.unique(hashes, return_inverse=True)
-    total = np.bincount(gram, np.concatenate([unpacked(n) for n in asks.n])).astype(np.uint64)[gram]
-    return pd.DataFrame({"part": asks.part, "block": asks.block, "n": [
-        packed(n) for n in np.split(total, np.cumsum([len(g) for g in gaps])[:-1])]})
+    ends = np.cumsum([len(g) for g in gaps])[:-1]
+    totals = {name: np.bincount(gram, np.concatenate([unpacked(part) for part in asks[name]])).astype(np.uint64)[gram]
+              for name in ("n", "followed")}
+    return asks[["part", "block"]].assign(**{name: [packed(part) for part in np.split(total, ends)] for name, total in totals.items()})
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -135,14 +143,16 @@ def score(docs: DataFrame) -> DataFrame:
     """
     texts = cut_lineage(numbered(docs))
     corpus_words = texts.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 1
-    counts = asked(texts, corpus_words // PART_WORDS + 1).groupBy("part").applyInPandas(counted, "part long, block long, n binary")
+    counts = asked(texts, corpus_words // PART_WORDS + 1).groupBy("part").applyInPandas(counted, "part long, block long, n binary, followed binary")
 
     def add_up(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         sizes = block.sizes[0]
         found = grams(block.vocabulary[0], block.words[0], sizes)
-        n = np.empty(len(found.order))
-        n[found.order] = np.concatenate([unpacked(part) for part in answers.sort_values("part").n])
-        pairs, words, contexts = np.split(n, [len(found.word), len(found.word) + (len(n) - len(found.word)) // 2])
+        answers = answers.sort_values("part")
+        n, followed = np.empty((2, len(found.order)))
+        n[found.order] = np.concatenate([unpacked(part) for part in answers.n])
+        followed[found.order] = np.concatenate([unpacked(part) for part in answers.followed])
+        pairs, words, contexts = n[:len(found.word)], n[len(found.word):], followed[len(found.word):]
         share = np.where(pairs >= MIN_PAIRS, pairs / contexts[found.before], BACKOFF * words[found.word] / corpus_words)
         row = np.repeat(np.arange(len(sizes)), sizes)
         return pd.DataFrame({"doc_id": block.doc_ids[0], "n_words": sizes,

@@ -58,12 +58,13 @@ def numbered(docs: DataFrame) -> DataFrame:
             at = 0
             for words in blocks(batch["text"], size=BLOCK_BYTES):
                 vocabulary, number, n = np.unique(words.hashes, return_inverse=True, return_counts=True)
+                # Equally frequent words stay in order of their hashes, whose differences take less room.
                 order, place = np.argsort(-n, kind="stable"), np.empty_like(n)
                 place[order] = np.arange(1, len(n) + 1)  # small numbers for frequent words
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block]), pa.array([batch["doc_id"].slice(at, words.rows).to_pylist()], pa.list_(pa.string())),
                     pa.array([np.bincount(words.row, minlength=words.rows)], pa.list_(pa.int64())),
-                    pa.array([np.append(np.uint64(0), vocabulary[order]).tobytes()]), pa.array([packed(place[number])])],
+                    pa.array([packed(np.diff(vocabulary[order], prepend=np.uint64(0)))]), pa.array([packed(place[number])])],
                     ["block", "doc_ids", "sizes", "vocabulary", "words"])
                 at, block = at + words.rows, block + 1
 
@@ -88,7 +89,7 @@ class Grams(NamedTuple):
 
 
 def grams(vocabulary: bytes, words: bytes, sizes: np.ndarray) -> Grams:
-    vocabulary, word = np.frombuffer(vocabulary, np.uint64), unpacked(words).astype(np.int64)
+    vocabulary, word = np.append(np.uint64(0), np.cumsum(unpacked(vocabulary))), unpacked(words).astype(np.int64)
     before = np.append(0, word)[:-1]
     begins = np.cumsum(sizes) - sizes
     before[begins[sizes > 0]] = 0

@@ -31,7 +31,7 @@ END_OF_TEXT = 0
 # Pieces packed together by one task.
 GROUP_PIECES = 16_384
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, row_id long"
 
 
 def cut(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
@@ -39,24 +39,28 @@ def cut(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TO
     """The pieces of each document: place in it, length and checksum of the token ids.
 
     A document is the tokens of its text, none for a null text, and one token
-    ``END_OF_TEXT``.  Every row of ``docs`` counts as a document of its own.
+    ``END_OF_TEXT``.  Every row of ``docs`` counts as a document of its own,
+    and ``row_id`` tells the pieces of repeated rows apart.
     With ``with_ids`` the ids come along as ``ids``, unsigned little-endian
     32-bit numbers.
     """
     names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * with_ids
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_ids(tokenizer_path)
+        ids_of, row = word_ids(tokenizer_path), TaskContext.get().partitionId() << 32
         for batch in rows:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = ids_of.text(text.as_py() or "") + END_OF_TEXT.to_bytes(4, "little")
-                for n, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
-                    piece = ids[at:at + 4 * sequence_tokens]
-                    out.append((doc_id, n, at // 4, len(piece) // 4, zlib.crc32(piece), piece)[:len(names)])
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(list(zip(*out)) or [[]] * len(names), types)], names)
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for ids, sizes in ids_of.texts(batch["text"]):
+                out, ends = [], np.cumsum(sizes)
+                data = memoryview(np.insert(ids, ends, END_OF_TEXT).astype("<u4").tobytes())
+                for begin, end in zip((ends - sizes + np.arange(len(ends))).tolist(), (ends + np.arange(1, len(ends) + 1)).tolist()):
+                    doc_id = next(doc_ids)
+                    for n, at in enumerate(range(begin, end, sequence_tokens)):
+                        piece = data[4 * at:4 * min(at + sequence_tokens, end)]
+                        out.append((doc_id, n, at - begin, len(piece) // 4, zlib.crc32(piece), row, piece)[:len(names)])
+                    row += 1
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), types)], names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, PIECES + ", ids binary" * with_ids)

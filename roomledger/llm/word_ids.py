@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words remembered by a task; when there are more, it starts anew.
@@ -12,6 +15,8 @@ REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 LONGEST_WITH_MARK = 8
 SEPARATOR = "\x01"
+# Text encoded at a time, apart from single longer texts.
+SLICE_BYTES = 1 << 22
 
 
 class WordIds(dict):
@@ -45,9 +50,6 @@ class WordIds(dict):
     def learn(self, words: set[bytes]) -> None:
         """Encode the words of letters among ``words`` together, which takes half the time of one by one."""
         words = [w for w in {w.rstrip(b",.") for w in words} if w not in self and w.decode().lower().isalpha()]
-        if len(self) + len(words) > REMEMBERED_WORDS:
-            self.clear()
-            self[b""] = b""
         ids = self.encoded(f" {SEPARATOR} ".join(map(bytes.decode, words)))
         ends = np.append(np.flatnonzero(ids == self.separator[0]), len(ids))
         if len(ends) == len(words):
@@ -55,11 +57,31 @@ class WordIds(dict):
             for word, begin, end in zip(words, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
                 self[word] = ids[4 * begin:4 * end]
 
-    def text(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ")
-        if len(new := {w for w in set(words) if w not in self and len(w) <= LONGEST_REMEMBERED}) > 1:
+    def texts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some texts at a time, their ids in a row and how many each text has; null has none."""
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begins = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
+        for begin, end in zip(begins, [*begins[1:], len(texts)]):
+            yield self._encode_all(texts.slice(begin, end - begin))
+
+    def _encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each different word is looked up once; its ids are then copied to all its places."""
+        split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts.fill_null("")), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_pylist()
+        if len(self) + len(different) > REMEMBERED_WORDS:
+            self.clear()
+            self[b""] = b""
+        if len(new := {w for w in different if w not in self and len(w) <= LONGEST_REMEMBERED}) > 1:
             self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+        known = [self[w] for w in different]
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        first, word = np.cumsum(size) - size, words.indices.to_numpy()
+        size, first = size[word], first[word]
+        upto = np.append(0, np.cumsum(size))
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(first - upto[:-1], size) + np.arange(upto[-1])]
+        offsets = split.offsets.to_numpy()
+        return ids, np.diff(upto[offsets - offsets[0]])
 
 
 @lru_cache(maxsize=1)

@@ -34,20 +34,24 @@ class CountedText:
 
     def __init__(self, text: str, count: Callable[[str], int], stretch_chars: int = STRETCH_CHARS):
         self.count, self.stretch_chars, self.encoded_chars = count, stretch_chars, 0
-        self._build(text)
+        self._build(self._stretches(text))
 
-    def _build(self, text: str) -> None:
-        self.leaves, begin = [], 0
+    def _stretches(self, text: str) -> list[tuple[str, int]]:
+        """The stretches of a text, each with its tokens."""
+        found, begin = [], 0
         while begin < len(text):
             cut = CUT.search(text, begin + self.stretch_chars)
             end = cut.start() if cut else len(text)
-            self.leaves.append(text[begin:end])
+            found.append((text[begin:end], self._encode(text[begin:end])))
             begin = end
-        self.width = 1 << max(0, len(self.leaves) - 1).bit_length()
-        self.leaves += [""] * (self.width - len(self.leaves))
-        self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
-        for leaf, part in enumerate(self.leaves):
-            self.chars[self.width + leaf], self.tokens[self.width + leaf] = len(part), self._encode(part)
+        return found
+
+    def _build(self, stretches: list[tuple[str, int]]) -> None:
+        self.width = 1 << max(0, len(stretches) - 1).bit_length()
+        stretches = stretches + [("", 0)] * (self.width - len(stretches))
+        self.leaves = [part for part, _ in stretches]
+        self.chars = [0] * self.width + [len(part) for part in self.leaves]
+        self.tokens = [0] * self.width + [tokens for _, tokens in stretches]
         for node in range(self.width - 1, 0, -1):
             self._sum(node)
 
@@ -114,8 +118,9 @@ class CountedText:
         return self.leaves[leaf][place - before]
 
     def _spread(self, first: int, last: int, region: str) -> None:
-        """Cut the text anew after a long insertion."""
-        self._build("".join(self.leaves[:first]) + region + "".join(self.leaves[last + 1:]))
+        """Put the stretches of a long insertion among the others, which keep their counts."""
+        known = list(zip(self.leaves, self.tokens[self.width:]))
+        self._build([leaf for leaf in known[:first] if leaf[0]] + self._stretches(region) + [leaf for leaf in known[last + 1:] if leaf[0]])
 
 
 @lru_cache(maxsize=1)

@@ -34,3 +34,13 @@ def test_only_the_edited_part_is_read_again(spark):
     assert found[0].encoded_chars < 1500 and found[0].edited_tokens == token_counter(RANKS)(text[:40000] + "other" + text[40004:])
     assert [(r.n_tokens, r.n_edits, r.edited_tokens) for r in found[1:]] == [(0, 1, 2), (0, 0, 0), (2, 0, 2), (2, 0, 2)]
     assert count_edited(docs.where("false"), RANKS).count() == 0
+
+
+def test_a_long_insertion_reads_little_more_than_itself():
+    count = token_counter(RANKS)
+    text, new = "some words in a row " * 20_000, "other text " * 3000
+    counted = CountedText(text, count)
+    read = counted.encoded_chars
+    counted.edit(200_003, 200_003, new)
+    assert counted.encoded_chars - read < len(new) + 1500
+    assert counted.text == text[:200_003] + new + text[200_003:] and counted.n_tokens == count(counted.text)

@@ -30,6 +30,10 @@ LAYOUTS = 1500
 HIDDEN = 16
 STEPS = 220
 BATCH = 24
+# Blocks that the network reads together, padding included, apart from single longer pages.
+READ_AT_ONCE = 1 << 13
+# Blocks of an article in a made-up page, so that all layouts are of similar length; real pages are read whole.
+LAYOUT_BLOCKS = 40
 SEED = 11
 
 PATH_SLOTS, WORD_SLOTS = 96, 32
@@ -123,7 +127,7 @@ def vectors(page: list[Block]) -> np.ndarray:
     for row, (path, text, linked) in zip(x, page):
         for name in path:
             row[crc32(name.encode()) % PATH_SLOTS] = 1
-        words = text[:4000].lower().split()[:60]
+        words = text.lower().split()
         for word in words:
             row[PATH_SLOTS + crc32(word.encode("utf-8", "replace")) % WORD_SLOTS] += 1 / len(words)
         row[-3:] = np.log1p(len(text)) / 8, linked / max(1, len(text)), min(1, sum(map(text.count, ".!?,")) * 20 / len(text))
@@ -138,7 +142,7 @@ class Labeller:
                   for k, s in (("x", (FEATURES, 4 * HIDDEN)), ("h", (HIDDEN, 4 * HIDDEN)), ("o", (HIDDEN, 1)))}
         self.w |= {f"{d}c": np.zeros(4 * HIDDEN, np.float32) for d in "fb"} | {"bias": np.zeros(1, np.float32)}
 
-    def _run(self, d: str, x: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(self, d: str, x: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list]:
         h = c = np.zeros((len(x), HIDDEN), np.float32)
         given, out, kept = x @ self.w[d + "x"] + self.w[d + "c"], np.empty((*x.shape[:2], HIDDEN), np.float32), []
         for t in range(x.shape[1]):
@@ -148,7 +152,8 @@ class Labeller:
             c = f * c + i * g
             h = o * np.tanh(c)
             out[:, t] = h
-            kept.append((*before, i, f, o, g, c))
+            if keep:
+                kept.append((*before, i, f, o, g, c))
         return out, kept
 
     @staticmethod
@@ -160,7 +165,7 @@ class Labeller:
 
     def scores(self, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log odds that each block belongs to the article."""
-        ahead, back = self._run("f", x)[0], self._run("b", self._reversed(x, lengths))[0]
+        ahead, back = self._run("f", x, keep=False)[0], self._run("b", self._reversed(x, lengths), keep=False)[0]
         return (ahead @ self.w["fo"] + self._reversed(back, lengths) @ self.w["bo"] + self.w["bias"])[:, :, 0]
 
     def gradients(self, x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
@@ -213,7 +218,7 @@ def layouts(pages: list[list[Block]], chance: np.random.Generator, count: int =
 
         surround()
         path = outer + pick(ARTICLE)
-        page += [((*path, pick(["p", "p", "p", "h", "li", "blockquote", "div"])), text, linked, 1) for _, text, linked in pick(inside)[:40]]
+        page += [((*path, pick(["p", "p", "p", "h", "li", "blockquote", "div"])), text, linked, 1) for _, text, linked in pick(inside)[:LAYOUT_BLOCKS]]
         if chance.random() < 0.4:
             path = (path if chance.random() < 0.3 else outer) + pick(COMMENTS)
             page += [((*path, "p"), pick(pick(inside))[1][:300], 0, 0) for _ in range(int(chance.integers(1, 8)))]
@@ -244,8 +249,10 @@ def article_texts(pages: list[list[Block]], model: Labeller | None) -> list[str]
     """The blocks that the model finds to be the article, one on each line; all blocks without a model."""
     found = ["\n".join(text for _, text, _ in page) if model is None else "" for page in pages]
     order = sorted((i for i, page in enumerate(pages) if page and model), key=lambda i: len(pages[i]))
-    for begin in range(0, len(order), 64):
-        chosen = order[begin:begin + 64]
+    while order:
+        # Shortest pages first, so that the last one chosen sets the room that each takes.
+        count = max(1, sum((n + 1) * len(pages[i]) <= READ_AT_ONCE for n, i in enumerate(order[:64])))
+        chosen, order = order[:count], order[count:]
         scores = model.scores(*padded([vectors(pages[i]) for i in chosen]))
         for i, score in zip(chosen, scores):
             found[i] = "\n".join(text for (_, text, _), s in zip(pages[i], score) if s > 0)

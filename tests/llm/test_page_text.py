@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from roomledger.llm.page_text import Labeller, blocks, extract, padded
+from roomledger.llm import page_text
+from roomledger.llm.page_text import Labeller, article_texts, blocks, extract, padded, vectors
 
 WORDS = "the lake was calm and people walked along its shore until evening came over town".split()
 
@@ -65,3 +66,18 @@ def test_articles_of_known_and_unknown_layouts(spark):
     right = [found[i].text == text for i, (_, text) in enumerate(pages)]
     assert np.mean([r for i, r in enumerate(right) if i % 4]) > 0.97 and np.mean(right[::4]) > 0.8
     assert extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_all_words_of_a_block_count():
+    begin = "word " * 2000
+    one, other = vectors([(("p",), begin + "x " * 2000, 0), (("p",), begin + "y " * 2000, 0)])
+    assert not np.array_equal(one, other)
+
+
+def test_pages_are_read_alike_alone_and_together(monkeypatch):
+    chance = np.random.default_rng(4)
+    model = Labeller(chance)
+    pages = [[(("div", "p"), f"text {chance.integers(1000)} of a block", 0) for _ in range(size)] for size in (3, 900, 0, 40, 5, 41)]
+    together = article_texts(pages, model)
+    monkeypatch.setattr(page_text, "READ_AT_ONCE", 50)
+    assert article_texts(pages, model) == together and any(together)

@@ -34,9 +34,11 @@ BEAM = 12
 MIN_RECALL = 0.95
 # Vectors sampled for the cluster centres, for each centre.
 SAMPLE_PER_CENTRE = 16
-# Vectors compared first and at most at once in the audit, and how many with links it must see.
+# In the audit: vectors compared at once, at least of each space and in all, how many with links
+# each space must show, and spaces audited at once.
 AUDITED, AUDITED_AT_ONCE = 200, 2000
-AUDITED_WITH_LINKS = 100
+AUDITED_WITH_LINKS = 40
+SPACES_AT_ONCE = 50
 # Shards whose vectors meet those of another at once where all are compared.
 MET_AT_ONCE = 4
 
@@ -237,21 +239,22 @@ def _true_links(classes: DataFrame, sample: pd.DataFrame, least: float) -> DataF
 def spaces_with_lost_links(classes: DataFrame, links: DataFrame, least: float, min_recall: float) -> list[str]:
     """The spaces where less than ``min_recall`` of the audited links are among ``links``.
 
-    Vectors are audited in blocks until ``AUDITED_WITH_LINKS`` of them have
-    links, or else all vectors: a sample without links tells nothing.
+    The vectors of each space are audited in blocks until ``AUDITED_WITH_LINKS``
+    of them have links, or else all: a sample without links tells nothing.
     """
     place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
-    count, seen, totals = max(classes.count(), 1), 0, {}
-    begin, size = 0.0, AUDITED
-    while begin < 1 and seen < AUDITED_WITH_LINKS:
-        end = begin + size / count
-        sample = classes.where((place >= begin) & (place < end)).select("id", "space", "vector").toPandas()
+    sizes = {r.space: r.n for r in classes.groupBy("space").agg(F.count("*").alias("n")).where("n > 1").collect()}
+    audited, totals = dict.fromkeys(sizes, 0.0), {space: (0, 0, 0) for space in sizes}
+    while unsure := [space for space in sizes if audited[space] < 1 and totals[space][2] < AUDITED_WITH_LINKS][:SPACES_AT_ONCE]:
+        size = max(AUDITED, AUDITED_AT_ONCE // len(unsure))
+        block = [(space, audited[space], audited[space] + size / sizes[space]) for space in unsure]
+        sample = classes.join(F.broadcast(classes.sparkSession.createDataFrame(block, "space string, begin double, end double")), "space").where(
+            (place >= F.col("begin")) & (place < F.col("end"))).select("id", "space", "vector").toPandas()
         for r in _true_links(classes, sample, least).join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").groupBy("space").agg(
                 F.count("*").alias("n"), F.count("found").alias("found"), F.count_distinct("own").alias("own")).collect():
-            n, found = totals.get(r.space, (0, 0))
-            totals[r.space], seen = (n + r.n, found + r.found), seen + r.own
-        begin, size = end, min(2 * size, AUDITED_AT_ONCE)
-    return [space for space, (n, found) in totals.items() if found < min_recall * n]
+            totals[r.space] = tuple(a + b for a, b in zip(totals[r.space], (r.n, r.found, r.own)))
+        audited |= {space: end for space, _, end in block}
+    return [space for space, (n, found, _) in totals.items() if found < min_recall * n]
 
 
 def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, min_recall: float = MIN_RECALL) -> DataFrame:

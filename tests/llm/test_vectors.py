@@ -87,3 +87,18 @@ def test_the_sample_for_centres_stays_on_the_executors(spark, monkeypatch):
     centres = vectors._centres(classes)["1/8"]
     assert len(centres) == 100 and max(sizes) < 500
     assert np.allclose(np.linalg.norm(centres, axis=1), 1)
+
+
+def test_small_labels_of_noisy_copies_beside_a_large_one(spark):
+    chance = np.random.default_rng(9)
+    large = np.repeat(chance.normal(size=(1200, 256)), 2, axis=0) + chance.normal(size=(2400, 256)) * 0.05
+    labelled = [(v, 0) for v in large]
+    for label in (1, 2, 3):
+        base = chance.normal(size=256)
+        labelled += [(v, label) for v in [base, *(base + chance.normal(size=(400, 256)) * 0.24)]]
+    rows = [(i, v.astype(np.float32).tolist(), label) for i, (v, label) in enumerate(labelled)]
+    wanted = compared(rows)
+    found = {r.vec_id: r.n_links for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for label in range(4):
+        own = [i for i, _, of in rows if of == label]
+        assert sum(found[i] for i in own) >= 0.9 * sum(wanted[i][0] for i in own) > 0

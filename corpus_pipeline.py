@@ -2,6 +2,10 @@
 
 Each stage takes what its predecessor kept and is written as Parquet before
 the next one reads it, so that a lost executor costs part of one stage.
+
+Null texts count as empty ones.  Repeated rows are near duplicates of each
+other, so one of them stays.  A table without documents gives no sequences.
+Columns beyond those of documents pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -33,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack(docs, packing.default_tokenizer())
+    """The training sequences: the token ids of each piece of each document and its place.
+
+    Copies of a document made by the mix differ in ``row_id``.
+    """
+    return packing.pack(docs, packing.default_tokenizer(), with_ids=True)
 
 
 STAGES = [

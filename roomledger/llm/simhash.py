@@ -105,7 +105,8 @@ def _links(classes: DataFrame, max_distance: int) -> DataFrame:
         low = F.shiftrightunsigned(part, shift)
         first = F.when(F.bit_count(part) <= 1,
                        64 * s + F.when(low == 0, 0).otherwise(F.bit_count(low - 1))).otherwise(first)
-    return a.join(b, (F.col("a.slot") == F.col("b.slot")) & (F.col("a.rest") == F.col("b.rest"))
+    # The planner takes the index to be as small as the classes it is made of; it must not broadcast it.
+    return a.join(b.hint("merge"), (F.col("a.slot") == F.col("b.slot")) & (F.col("a.rest") == F.col("b.rest"))
                   & (F.col("a.bits") < F.col("b.bits")) & (F.bit_count(differing) <= max_distance)
                   & (F.col("a.slot") == first)).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 

@@ -59,6 +59,13 @@ def test_links_are_all_pairs_within_the_distance(spark):
         assert sorted(found) == wanted
 
 
+def test_index_is_not_broadcast(spark):
+    classes = spark.range(50).selectExpr("xxhash64(id) as bits").distinct()
+    links = _links(classes, 4)
+    links.collect()
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_and_kept_rows(spark):
     chance = random.Random(7)
     words = [f"w{i}" for i in range(400)]

@@ -39,6 +39,8 @@ SAMPLE_PER_CENTRE = 16
 AUDITED, AUDITED_AT_ONCE = 200, 2000
 AUDITED_WITH_LINKS = 40
 SPACES_AT_ONCE = 50
+# Pairs of a query and another vector that a search holds at once.
+PAIRS_AT_ONCE = 1 << 22
 # Shards whose vectors meet those of another at once where all are compared.
 MET_AT_ONCE = 4
 
@@ -81,19 +83,16 @@ def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, le
     first, flat = np.concatenate([[0], np.cumsum(degree)]), np.concatenate(graph)
     medoid = int(np.argmax(x @ x.mean(axis=0)))
     found_q, found_x = [np.empty(0, int)], [np.empty(0, int)]
-    step = max(1, (1 << 25) // len(x))
+    step = max(1, PAIRS_AT_ONCE // len(x))
     for begin in range(0, len(queries), step):
         own = queries[begin:begin + step]
         seen = np.zeros((len(own), len(x)), bool)
         beam = np.full((len(own), 0), -2.0)
-        q = np.repeat(np.arange(len(own)), 2)
-        node = np.stack([own, np.full(len(own), medoid)], axis=1).ravel()
-        while len(q):
-            fresh = np.unique(q * len(x) + node)
-            q, node = fresh // len(x), fresh % len(x)
-            fresh = ~seen[q, node]
-            q, node = q[fresh], node[fresh]
-            seen[q, node] = True
+        reached = np.zeros_like(seen)
+        reached[np.arange(len(own)), own] = reached[:, medoid] = True
+        while reached.any():
+            q, node = np.nonzero(reached)
+            seen |= reached
             near = np.concatenate([np.einsum("nd,nd->n", x[own[q[i:i + 65536]]], x[node[i:i + 65536]])
                                    for i in range(0, len(q), 65536)] or [np.empty(0)])
             within = near >= least
@@ -108,9 +107,15 @@ def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, le
             beam = -np.sort(-np.concatenate([beam, latest], axis=1), axis=1)[:, :BEAM]
             chosen = within | (near >= beam[q, -1]) & (near > -2)
             q, node = q[chosen], node[chosen]
-            q = np.repeat(q, degree[node])
-            node = flat[np.repeat(first[node], degree[node]) + np.arange(len(q)) - np.repeat(
-                np.cumsum(degree[node]) - degree[node], degree[node])] if len(q) else node[:0]
+            reached[:] = False
+            # Among many near copies nearly all lists are followed at once: in parts, as they hold far more entries than pairs.
+            upto = np.cumsum(degree[node])
+            parts = np.flatnonzero(np.diff(upto // PAIRS_AT_ONCE, prepend=-1)).tolist()
+            for i, j in zip(parts, [*parts[1:], len(q)]):
+                size = degree[node[i:j]]
+                place = np.arange(size.sum()) + np.repeat(first[node[i:j]] - np.cumsum(size) + size, size)
+                reached[np.repeat(q[i:j], size), flat[place]] = True
+            reached &= ~seen
     a, b = np.concatenate(found_q), np.concatenate(found_x)
     return a[a != b], b[a != b]
 

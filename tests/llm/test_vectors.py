@@ -1,5 +1,7 @@
 """Links between vectors, against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 
 from roomledger.llm import vectors
@@ -102,3 +104,16 @@ def test_small_labels_of_noisy_copies_beside_a_large_one(spark):
     for label in range(4):
         own = [i for i, _, of in rows if of == label]
         assert sum(found[i] for i in own) >= 0.9 * sum(wanted[i][0] for i in own) > 0
+
+
+def test_search_among_near_copies_needs_little_memory():
+    chance = np.random.default_rng(4)
+    x = chance.normal(size=16) + chance.normal(size=(1500, 16)) * 0.05
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = [chance.choice(1500, 100, replace=False) for _ in x]
+    tracemalloc.start()
+    a, b = vectors.range_search(x, graph, np.arange(1500), 0.9)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(a) == len(set(zip(a.tolist(), b.tolist()))) == 1500 * 1499
+    assert most < 1 << 29

@@ -129,9 +129,11 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = list(batches)
         if sum(map(len, group)):
-            group = pd.concat(group, ignore_index=True)
-            sequence, offset = best_fit(group["length"].to_numpy(), sequence_tokens)
-            yield group.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
+            sequence, offset = best_fit(np.concatenate([batch["length"] for batch in group]), sequence_tokens)
+            begin = 0
+            for batch in group:  # one by one, as the ids of all pieces take much memory
+                own = slice(begin, begin := begin + len(batch))
+                yield batch.assign(sequence_id=sequence[own] + (TaskContext.get().partitionId() << 32), offset=offset[own])
 
     return pieces.repartition(-(-pieces.count() // GROUP_PIECES) or 1).mapInPandas(
         packed, PIECES + ", ids binary" * with_ids + ", sequence_id long, offset long")

@@ -15,8 +15,10 @@ REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 LONGEST_WITH_MARK = 8
 SEPARATOR = "\x01"
-# Text encoded at a time, apart from single longer texts.
-SLICE_BYTES = 1 << 22
+# Text encoded at a time, apart from single longer texts, and words encoded together: the tokenizer
+# needs some hundred bytes for each token it returns.
+SLICE_BYTES = 1 << 20
+WORDS_TOGETHER = 8192
 
 
 class WordIds(dict):
@@ -48,8 +50,12 @@ class WordIds(dict):
         return ids
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words of letters among ``words`` together, which takes half the time of one by one."""
+        """Encode the words of letters among ``words`` many at a time, which takes half the time of one by one."""
         words = [w for w in {w.rstrip(b",.") for w in words} if w not in self and w.decode().lower().isalpha()]
+        for begin in range(0, len(words), WORDS_TOGETHER):
+            self._learn_together(words[begin:begin + WORDS_TOGETHER])
+
+    def _learn_together(self, words: list[bytes]) -> None:
         ids = self.encoded(f" {SEPARATOR} ".join(map(bytes.decode, words)))
         ends = np.append(np.flatnonzero(ids == self.separator[0]), len(ids))
         if len(ends) == len(words):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.rules import utc_day
 from roomledger.operators.occupancy import as_date
 from roomledger.operators.replay import AFTER_ALL, BEFORE_ALL
+from roomledger.operators.sizing import join_left_spread
 
 
 def booking_pace(history: DataFrame, received: DataFrame, start, end) -> DataFrame:
@@ -25,9 +26,10 @@ def booking_pace(history: DataFrame, received: DataFrame, start, end) -> DataFra
     first, last = F.lit(as_date(start)), F.lit(as_date(end))
     days = received.groupBy("seq").agg(utc_day(F.min("received_at")).alias("day"))
     # Only new and removed bookings need the time of a request.
-    held = (history.where("checkin < checkout and rooms > 0")
-            .join(days.select(F.col("seq").alias("start"), F.col("day").alias("made")), "start", "left")
-            .join(days.select(F.col("seq").alias("end"), F.col("day").alias("removed")), "end", "left"))
+    held = join_left_spread(history.where("checkin < checkout and rooms > 0"), days.select(
+        F.col("seq").alias("start"), F.col("day").alias("made")), "start", F.col("start") == BEFORE_ALL, "bookingId")
+    held = join_left_spread(held, days.select(
+        F.col("seq").alias("end"), F.col("day").alias("removed")), "end", F.col("end") == AFTER_ALL, "bookingId")
     # A booking shows at the month end of the day it is made and last at the one before the day it goes.
     shown = held.select(
         "hotelId", "checkin", "checkout", "rooms", "price",

@@ -76,6 +76,20 @@ def test_duplicate_requests(spark, parsed):
     assert got == want
 
 
+def test_rows_without_a_match_are_spread(spark):
+    from pyspark.sql import functions as F
+    from roomledger.operators.sizing import join_left_spread
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.when(F.col("id") < 3, F.col("id")).alias("key"))
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "key long, name string").hint("merge")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_left_spread(rows, table, "key", F.col("key").isNull(), "seq").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted((r.seq, r.name) for r in joined if r.name) == [(1, "a"), (2, "b"), (2, "c")] and len(joined) == 1001
+    assert max(sum(r.task == task for r in joined) for task in {r.task for r in joined}) < 300
+
+
 def test_assign_ids_dense_in_arrival_order(spark, parsed):
     _, _, creates, t, rows = parsed
     m = max(b.bookingId for b in t["bookings"].collect())

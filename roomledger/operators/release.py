@@ -5,10 +5,13 @@ rounds every rectangle is divided in two where both parts still have enough
 different guests, as evenly as possible, until none can be divided.  How many
 guests lie on either side of a cut follows from each guest's least and greatest
 value, so a round counts by day or length and never gathers a hotel's stays.
+Rectangles of not too many stays are divided to the end by one task each.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from roomledger.session import store
 MIN_GUESTS = 10
 # A rectangle is named by its hotel and where it begins in both directions.
 AREA = ["hotelId", "fromDay", "fromNights"]
+# Stays of a rectangle that one task divides to the end.
+STAYS_AT_ONCE = 100_000
 
 
 def _cuts(stays: DataFrame, value: str, min_guests: int) -> DataFrame:
@@ -31,6 +36,35 @@ def _cuts(stays: DataFrame, value: str, min_guests: int) -> DataFrame:
     return sides.where(F.col("fewer") >= min_guests).groupBy(*AREA).agg(F.max(F.struct("fewer", "after")).alias(value))
 
 
+def _most_even_cut(values: np.ndarray, guests: np.ndarray) -> tuple[int, int]:
+    """How many guests the smaller side of the most even cut has, and after which value it is; rows are sorted by guest."""
+    begin = np.flatnonzero(np.diff(guests, prepend=-1))
+    least, greatest = np.sort(np.minimum.reduceat(values, begin)), np.sort(np.maximum.reduceat(values, begin))
+    after = np.union1d(least, greatest)
+    fewer = np.minimum(np.searchsorted(least, after, "right"), len(begin) - np.searchsorted(greatest, after, "right"))
+    return max(zip(fewer.tolist(), after.tolist()))
+
+
+def _divide(stays: pa.Table, min_guests: int) -> pa.Table:
+    """The stays of one rectangle with the beginnings of the rectangles it is divided into."""
+    guests = np.unique(stays["visitorId"].fill_null(-(2 ** 63)).to_numpy(), return_inverse=True)[1]
+    values = [stays[name].to_numpy() for name in ("day", "nights")]
+    begins = [stays[name].to_numpy().copy() for name in ("fromDay", "fromNights")]
+    waiting = [np.argsort(guests, kind="stable")]
+    while waiting:
+        rows = waiting.pop()
+        cuts = [_most_even_cut(v[rows], guests[rows]) for v in values]
+        way = 0 if cuts[0][0] >= cuts[1][0] else 1
+        fewer, after = cuts[way]
+        if fewer >= min_guests:
+            beyond = values[way][rows] > after
+            begins[way][rows[beyond]] = after + 1
+            waiting += [rows[beyond], rows[~beyond]]
+    for name, begin in zip(("fromDay", "fromNights"), begins):
+        stays = stays.set_column(stays.column_names.index(name), name, pa.array(begin, pa.int32()))
+    return stays
+
+
 def release_stay_statistics(bookings: DataFrame, min_guests: int = MIN_GUESTS) -> DataFrame:
     """Sums over groups of stays of each hotel that cannot be divided further.
 
@@ -46,6 +80,12 @@ def release_stay_statistics(bookings: DataFrame, min_guests: int = MIN_GUESTS) -
     stays = store(stays.join(broadcast_if_small(enough), "hotelId", "left_semi").withColumns({"fromDay": lowest, "fromNights": lowest}))
     whole = stays.limit(0)
     while not stays.isEmpty():
+        large = store(stays.groupBy(*AREA).count().where(F.col("count") > STAYS_AT_ONCE).select(*AREA))
+        whole = whole.unionByName(stays.join(broadcast_if_small(large), AREA, "left_anti").groupBy(*AREA).applyInArrow(
+            lambda rows: _divide(rows, min_guests), stays.schema))
+        if large.isEmpty():
+            break
+        stays = store(stays.join(broadcast_if_small(large), AREA, "left_semi"))
         cuts = store(_cuts(stays, "day", min_guests).join(_cuts(stays, "nights", min_guests).withColumnRenamed("nights", "length"), AREA, "full_outer").select(
             *AREA, F.when(F.coalesce(F.col("day.fewer") >= F.col("length.fewer"), F.col("day").isNotNull()), F.col("day.after")).alias("afterDay"),
             F.col("length.after").alias("afterNights")))

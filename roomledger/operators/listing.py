@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.text import number_text
 from roomledger.operators.occupancy import as_date
+from roomledger.operators.search_counts import count_matches
 from roomledger.operators.sizing import broadcast_if_small
 from roomledger.schema import LISTING_COLUMNS
 
@@ -52,19 +53,25 @@ def booking_listing(bookings: DataFrame, hotels: DataFrame, visitors: DataFrame,
     return enrich(b, hotels, visitors).orderBy(*newest_first())
 
 
-def searchable_text(listing: DataFrame) -> Column:
-    """The searched listing columns as displayed, lower-cased and joined by spaces.
+# The searched columns; those looked up together to count searches, with the most different values first.
+SEARCHED_TOGETHER = [["visitorId", "firstname", "lastname"], ["price"], ["hotelname"], ["checkin"], ["checkout"],
+                     ["adults", "kids", "babies", "rooms"]]
+
+
+def searched_texts() -> dict[str, Column]:
+    """The searched listing columns as displayed, in lower case."""
+    return {c: F.lower(number_text(F.col(c)) if c == "price" else F.col(c).cast("string"))
+            for columns in SEARCHED_TOGETHER for c in columns}
+
+
+def searchable_text() -> Column:
+    """The searched texts of a listing row joined by spaces.
 
     Tokens are split on spaces, so a token is a substring of one column
     exactly when it is a substring of this text: a match cannot cross the
     separator.  Null names are skipped.
     """
-    texts = [F.col("checkin").cast("string"), F.col("checkout").cast("string"),
-             F.col("adults").cast("string"), F.col("kids").cast("string"),
-             F.col("babies").cast("string"), F.col("rooms").cast("string"),
-             number_text(F.col("price")), F.col("hotelname"),
-             F.col("visitorId").cast("string"), F.col("firstname"), F.col("lastname")]
-    return F.lower(F.concat_ws(" ", *texts))
+    return F.concat_ws(" ", *searched_texts().values())
 
 
 def split_tokens(search: Column) -> Column:
@@ -76,7 +83,7 @@ def keyword_search(listing: DataFrame, search: str) -> DataFrame:
     """Rows of the listing in which every typed word appears in some displayed column."""
     if search is None or search.strip() == "":
         return listing
-    text = searchable_text(listing)
+    text = searchable_text()
     cond = F.lit(True)
     for token in search.lower().split(" "):
         cond = cond & (F.instr(text, F.lit(token)) > 0)
@@ -86,17 +93,13 @@ def keyword_search(listing: DataFrame, search: str) -> DataFrame:
 def keyword_search_counts(listing: DataFrame, searches: DataFrame) -> DataFrame:
     """For each (seq, term) search, how many listing rows it keeps; zeros included.
 
-    The searches are a bounded list (the search log), broadcast after a size
-    check; each listing row is tested once against every different search, and
-    the matches are counted by search before the shuffle.
+    Searches for the same words are counted once.  An empty word, as between
+    two spaces, is part of every text.
     """
-    terms = searches.select("seq", F.col("term"),
-                            split_tokens(F.coalesce(F.col("term"), F.lit(""))).alias("tokens"))
-    rows = listing.select(searchable_text(listing).alias("text"))
-    every_token = F.forall(F.col("tokens"), lambda t: F.instr(F.col("text"), t) > 0)
-    hits = (rows.join(broadcast_if_small(terms.select("tokens").distinct()), every_token)
-            .groupBy("tokens").agg(F.count(F.lit(1)).alias("matches")))
-    return (terms.select("seq", "tokens").join(hits, "tokens", "left")
+    words = F.filter(split_tokens(F.coalesce(F.col("term"), F.lit(""))), lambda t: t != "")
+    terms = searches.select("seq", F.array_sort(F.array_distinct(words)).alias("tokens"))
+    matches = count_matches(listing, searched_texts(), SEARCHED_TOGETHER, terms)
+    return (terms.join(matches, "tokens", "left")
             .select("seq", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")))
 
 

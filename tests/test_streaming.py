@@ -1,5 +1,6 @@
 """Streaming jobs on small made-up arrivals, against their batch equivalents."""
 
+import datetime as dt
 import json
 import os
 
@@ -50,6 +51,31 @@ def test_late_requests_revise_later_outcomes(spark, scratch_dir):
     assert outcome[4] == (7, None) and outcome[7] == (8, None)
 
 
+def test_batches_write_only_bookings_that_requests_name(spark, scratch_dir):
+    # Made-up arrivals: a late request removes the highest stored booking, so that all new ids change.
+    stays = [(i, 1 + i % 3, 1 + i % 2, dt.date(2031, 1, 1) + dt.timedelta(i), dt.date(2031, 1, 2) + dt.timedelta(i), 1, 0, 0, 1, 9.0)
+             for i in range(1, 201)]
+    chunks = [
+        [(10, "2030-01-01", "PUT", "", _put(1, 1, "2030-02-01", "2030-02-03")),
+         (11, "2030-01-01", "PUT", "", _put(2, 2, "2031-01-02", "2031-01-03")),
+         (12, "2030-01-01", "DELETE", "bookingId=7", None)],
+        [(5, "2030-01-01", "DELETE", "bookingId=200", None),
+         (13, "2030-01-01", "PUT", "", _put(2, 2, "2031-01-08", "2031-01-09"))],
+    ]
+    h, v, b = st.hotels(spark), st.visitors(spark), st.bookings(spark, stays)
+    incoming, out, ckpt = (os.path.join(scratch_dir, n) for n in ("in", "out", "ckpt"))
+    for rows in chunks:
+        st.request_log(spark, rows).write.mode("append").parquet(incoming)
+        request_stream.start_booking_request_stream(spark, incoming, h, v, b, out, ckpt).awaitTermination()
+    every = st.request_log(spark, [r for rows in chunks for r in rows])
+    want = replay.replay_bookings(ingest.ingest_booking_requests(every), h, v, b)
+    assert _same(request_stream.latest_outcomes(spark, out), want.outcomes)
+    assert _same(request_stream.latest_bookings(spark, out), want.bookings)
+    assert {r.seq: r.bookingId for r in want.outcomes.collect()}[10] == 200
+    written = spark.read.parquet(os.path.join(out, "history"))
+    assert written.groupBy("batch_id").count().agg({"count": "max"}).first()[0] < 10
+
+
 def test_listing_and_usage_streams_match_batch(spark, scratch_dir):
     h, v = st.hotels(spark), st.visitors(spark)
     all_rows = st.bookings(spark).collect()

@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.word_ids import word_ids
-from roomledger.session import cut_lineage
+from roomledger.session import arrow_batches, cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 # Pieces packed together by one task.
 GROUP_PIECES = 16_384
+# Texts handed to the tokenizer's process at a time.
+TEXTS_TOGETHER = 500
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, row_id long"
 
@@ -124,7 +126,8 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
     texts are documents of one token; repeated rows are packed as often as they
     occur; a table without rows gives none.
     """
-    pieces = cut_lineage(cut(docs, tokenizer_path, sequence_tokens, with_ids))
+    with arrow_batches(docs.sparkSession, TEXTS_TOGETHER):
+        pieces = cut_lineage(cut(docs, tokenizer_path, sequence_tokens, with_ids))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = list(batches)

@@ -17,7 +17,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -129,16 +128,19 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
     with arrow_batches(docs.sparkSession, TEXTS_TOGETHER):
         pieces = cut_lineage(cut(docs, tokenizer_path, sequence_tokens, with_ids))
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = list(batches)
         if sum(map(len, group)):
-            sequence, offset = best_fit(np.concatenate([batch["length"] for batch in group]), sequence_tokens)
-            begin = 0
-            for batch in group:  # one by one, as the ids of all pieces take much memory
+            sequence, offset = best_fit(np.concatenate([batch["length"].to_numpy() for batch in group]), sequence_tokens)
+            sequence += TaskContext.get().partitionId() << 32
+            begin, group = 0, group[::-1]
+            while group:  # one by one, as the ids of all pieces take much memory
+                batch = group.pop()
                 own = slice(begin, begin := begin + len(batch))
-                yield batch.assign(sequence_id=sequence[own] + (TaskContext.get().partitionId() << 32), offset=offset[own])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence[own]), pa.array(offset[own])],
+                                                 [*batch.schema.names, "sequence_id", "offset"])
 
-    return pieces.repartition(-(-pieces.count() // GROUP_PIECES) or 1).mapInPandas(
+    return pieces.repartition(-(-pieces.count() // GROUP_PIECES) or 1).mapInArrow(
         packed, PIECES + ", ids binary" * with_ids + ", sequence_id long, offset long")
 
 

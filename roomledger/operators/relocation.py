@@ -13,6 +13,9 @@ is found in a table of the stretches of days on which hotels have some number
 of rooms free: of the stretches that have begun by check-in, the one that
 lasts longest decides.  A stay that no stretch covers stays without a room, as
 free rooms only become fewer.
+
+What the placed stays use is written once before the rounds.  A round only adds
+the stays that it grants, and looks only at the hotels that it asks.
 """
 
 from __future__ import annotations
@@ -39,6 +42,11 @@ def _summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy("hotelId", "day").agg(F.sum("rooms").alias("rooms"))
 
 
+def _of_hotels(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``changes`` of hotels that ``rows`` name."""
+    return changes.join(broadcast_if_small(rows.select("hotelId").distinct()), "hotelId", "left_semi")
+
+
 def _with_free(days: DataFrame, changes: DataFrame, hotels: DataFrame) -> DataFrame:
     """``hotelId, day, free`` for the asked ``hotelId, day`` rows: the rooms that no placed stay uses."""
     rows = changes.select("hotelId", "day", "rooms", F.lit(False).alias("asked")).unionByName(
@@ -51,6 +59,7 @@ def _with_free(days: DataFrame, changes: DataFrame, hotels: DataFrame) -> DataFr
 def _asked(requests: DataFrame, changes: DataFrame, hotels: DataFrame, turn: int) -> DataFrame:
     """``stay, fits, granted`` for requests ``stay, hotelId, checkin, checkout, rooms``."""
     days = requests.select("stay", "hotelId", "rooms", F.explode(F.sequence("checkin", "checkout")).alias("day"))
+    changes = _of_hotels(changes, requests)
     line = Window.partitionBy("hotelId", "day").orderBy(F.xxhash64("stay", F.lit(turn)), "stay").rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("behind", F.sum("rooms").over(line)).join(_with_free(days, changes, hotels), ["hotelId", "day"]).groupBy("stay").agg(
         F.bool_and(F.col("rooms") <= F.col("free")).alias("fits"), F.bool_and(F.col("behind") <= F.col("free")).alias("granted"))
@@ -62,7 +71,7 @@ def _stretches(changes: DataFrame, hotels: DataFrame, most_rooms: int) -> DataFr
     known = hotels.select("hotelId", "country", "totalRooms")
     order = Window.partitionBy("hotelId").orderBy("day")
     free = F.greatest(F.lit(0), F.least(F.lit(most_rooms), F.col("totalRooms") - F.sum("rooms").over(order))).cast("int")
-    steps = changes.unionByName(begin).join(broadcast_if_small(known), "hotelId").withColumn("free", free).withColumn(
+    steps = _summed(changes.unionByName(begin).repartition("hotelId")).join(broadcast_if_small(known), "hotelId").withColumn("free", free).withColumn(
         "before", F.coalesce(F.lag("free").over(order), F.lit(0)))
     crossed = steps.where("free != before").select("country", "hotelId", "day", (F.col("free") > F.col("before")).alias("opens"), F.explode(
         F.sequence(F.least("free", "before") + 1, F.greatest("free", "before"))).alias("rooms"))
@@ -113,7 +122,7 @@ def relocate_overbooked_stays(bookings: DataFrame, hotels: DataFrame) -> DataFra
     while not pending.isEmpty():
         turn += 1
         asked = store(pending.join(_asked(pending, changes, hotels, turn), "stay"))
-        changes = store(_summed(changes.unionByName(_changes(asked.where("granted")))))
+        changes = changes.unionByName(_changes(asked.where("granted")))
         refused.append(asked.where("not fits").drop("fits", "granted"))
         pending = asked.where("fits and not granted").drop("fits", "granted")
 
@@ -124,13 +133,13 @@ def relocate_overbooked_stays(bookings: DataFrame, hotels: DataFrame) -> DataFra
     most_rooms = pending.agg(F.max("rooms")).first()[0] or 0
     wanted = broadcast_if_small(pending.select("country").distinct())
     others = store(hotels.join(wanted, "country", "left_semi"))
+    changes = store(_summed(_of_hotels(changes, others)))
     sizes = broadcast_if_small(others.groupBy("country").agg(F.count("*").alias("hotels")))
     while not pending.isEmpty():
         turn += 1
         # Each stay first looks at a few hotels of its country, so that not all ask the same one.
         part = lambda of: F.pmod(F.xxhash64(of, F.lit(turn)), F.ceil(F.col("hotels") / 2))
-        open_ = changes.join(broadcast_if_small(others.select("hotelId")), "hotelId", "left_semi")
-        stretches = store(_stretches(open_, others, most_rooms).join(sizes, "country").withColumn("part", part("hotelId")))
+        stretches = store(_stretches(changes, others, most_rooms).join(sizes, "country").withColumn("part", part("hotelId")))
         near = _lasting(stretches, pending.join(sizes, "country").withColumn("part", part("stay")), ["country", "rooms", "part"]).withColumnRenamed("found", "near")
         found = store(_lasting(stretches, near, ["country", "rooms"]))
         moved.append(found.where("found is null").select("stay", F.lit(None).cast("long").alias("newHotelId")))
@@ -139,7 +148,7 @@ def relocate_overbooked_stays(bookings: DataFrame, hotels: DataFrame) -> DataFra
         asked = store(requests.join(_asked(requests, changes, hotels, turn).select("stay", "granted"), "stay"))
         granted = asked.where("granted")
         moved.append(granted.select("stay", F.col("hotelId").alias("newHotelId")))
-        changes = store(_summed(changes.unionByName(_changes(granted))))
+        changes = changes.unionByName(_changes(granted))
         pending = asked.where("not granted").drop("granted")
 
     left = _union(moved, lost).unionByName(lost).withColumn("left", F.lit(True))

@@ -4,7 +4,9 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from roomledger.operators import relocation
 from roomledger.operators.relocation import relocate_overbooked_stays
+from roomledger.session import store
 from tests import small_tables as small
 
 DAY = dt.date(2030, 1, 1)
@@ -62,3 +64,21 @@ def test_small_cases(spark):
     new = {r.bookingId: r.newHotelId for r in rows}
     assert sorted([new[1] or 0, new[2] or 0]) == [0, 1] and new[3] == new[6] == 2 and new[4] is None and 5 not in new
     assert relocate_overbooked_stays(small.bookings(spark).where("false"), small.hotels(spark)).count() == 0
+
+
+def test_rounds_leave_quiet_hotels_alone(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        table = store(df)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(relocation, "store", counted)
+    hotels = {1: (2, "Norway"), 2: (1, "Norway")} | {h: (9, "Chile") for h in range(3, 43)}
+    bookings = {b: (1, 0, 3, 1) for b in range(1, 9)} | {b: (3 + b % 40, b // 40 * 3, b // 40 * 3 + 1, 1) for b in range(40, 440)}
+    rows = placed(spark, hotels, bookings)
+    check_laws(rows, hotels, bookings)
+    assert sum(r.newHotelId is None for r in rows) == 5
+    # Only the stays and the use of all hotels before the rounds.
+    assert len(written) > 8 and sum(n > 100 for n in written) <= 3
